@@ -11,12 +11,12 @@ COMPACT_DATE_SHAPE = r"^[0-9]{8}$"
 
 def iso_date(text: Column) -> Column:
     """Parse exactly ``yyyy-MM-dd``; anything else (en dashes, ``dd/MM/yyyy``) is NULL."""
-    return F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def compact_date(text: Column) -> Column:
     """Parse exactly ``yyyyMMdd`` as a valid calendar date, else NULL."""
-    return F.when(text.rlike(COMPACT_DATE_SHAPE), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(COMPACT_DATE_SHAPE), F.try_to_date(text, "yyyyMMdd"))
 
 
 def local_datetime(text: Column) -> Column:
