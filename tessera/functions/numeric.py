@@ -25,7 +25,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Text of an optional minus sign and digits only, as a bigint; else NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def mean_half_up(total: Column, count: Column, places: int) -> Column:
