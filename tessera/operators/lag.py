@@ -33,6 +33,7 @@ def lag_across_buckets(
     previous: str,
     has_previous: str,
     partition_by: Sequence[str] = (),
+    last_by: str | None = None,
 ) -> DataFrame:
     """Add ``previous`` (the value on the row before, in ascending ``order_by`` with
     NULLs first, within ``partition_by``) and ``has_previous`` (false on each
@@ -40,6 +41,9 @@ def lag_across_buckets(
 
     ``order_by`` must be a total order (end it with a unique column). ``buckets``
     are expressions monotone in that order, compared ascending with NULLs first.
+    ``last_by``, when given, is one non-NULL column that alone orders the rows
+    within a bucket (e.g. the id when the bucket fixes the date); the per-bucket
+    last value is then a hash aggregate instead of a sort aggregate.
     """
     bucket_cols = [f"__bucket{i}" for i in range(len(buckets))]
     staged = df
@@ -57,10 +61,11 @@ def lag_across_buckets(
     tails = df
     for name, expr in zip(bucket_cols, buckets):
         tails = tails.withColumn(name, expr)
-    tails = tails.groupBy(*group).agg(
-        F.max_by(F.struct(F.col(value).alias("v")), F.struct(*[F.col(c) for c in order_by]))
-        .alias("__last")
-    )
+    if last_by:
+        last = F.struct(F.max_by(F.col(value), F.col(last_by)).alias("v"))
+    else:
+        last = F.max_by(F.struct(F.col(value).alias("v")), F.struct(*[F.col(c) for c in order_by]))
+    tails = tails.groupBy(*group).agg(last.alias("__last"))
     across = Window.partitionBy(*partition_by).orderBy(
         *[F.col(c).asc_nulls_first() for c in bucket_cols]
     )

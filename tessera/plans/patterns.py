@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import iso_date
 from tessera.operators.cumulative import running_total_by_value
 from tessera.operators.lag import lag_across_buckets
+from tessera.operators.moving import moving_mean
 from tessera.operators.ranking import dense_top_n
 from tessera.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def _with_previous(readings: DataFrame, date_col: str, id_col: str, value_col: s
     return lag_across_buckets(
         readings, value_col, order_by=[date_col, id_col],
         buckets=_reading_buckets(date_col, id_col, id_range),
-        previous="__previous", has_previous="__has_previous",
+        previous="__previous", has_previous="__has_previous", last_by=id_col,
     )
 
 
@@ -148,10 +149,30 @@ def run_all_above(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_above(read_table(spark, tables_dir, "marks"), 50)
 
 
-def rolling_average(regional_sales: DataFrame, rows: int = 3) -> DataFrame:
+# Width of the entry-id ranges that split one day of a (region, product) into buckets.
+ENTRY_ID_RANGE = 1 << 16
+
+
+def rolling_average(regional_sales: DataFrame, rows: int = 3, id_range: int = ENTRY_ID_RANGE) -> DataFrame:
     """Each entry with the mean amount of itself and the ``rows - 1`` entries before it
     in its (region, product), ordered by the date read as yyyy-MM-dd (other forms
-    read as NULL and sort first), then by entry id. Entries, not days."""
+    read as NULL and sort first), then by entry id. Entries, not days.
+
+    Regions are skewed, so the window runs per (day, entry-id range) bucket in
+    parallel and each bucket's first rows take their predecessors from a small
+    carry table (``operators.moving``), instead of one task per (region, product).
+    """
+    day = iso_date(F.col("date"))
+    return moving_mean(
+        regional_sales, "sales_amount", ["region", "product"],
+        order_by=[day, F.col("entry_id")],
+        buckets=[day, F.floor(F.col("entry_id") / F.lit(id_range))],
+        preceding=rows - 1, out="rolling_average_3_days",
+    )
+
+
+def rolling_average_single_window(regional_sales: DataFrame, rows: int = 3) -> DataFrame:
+    """The same result with one window per (region, product); for small inputs and checks."""
     order = [iso_date(F.col("date")).asc_nulls_first(), F.col("entry_id").asc()]
     frame = Window.partitionBy("region", "product").orderBy(*order).rowsBetween(-(rows - 1), 0)
     return regional_sales.withColumn("rolling_average_3_days", F.avg("sales_amount").over(frame))

@@ -124,3 +124,21 @@ def test_top_earners_keeps_ties(spark):
     dept = spark.createDataFrame([(1, "IT"), (2, "Sales")], "id long, name string")
     got = {r.employee: r.ranked_salary for r in patterns.top_earners(emp, dept).collect()}
     assert got == {"Max": 1, "Joe": 2, "Randy": 2, "Will": 3, "Henry": 1, "Sam": 2, "Nil": 3}
+
+
+def test_split_moving_mean_equals_single_window(spark):
+    rows = []
+    for i in range(400):
+        region = ["hot", "hot", "hot", "b", "c"][i % 5]
+        day = None if i % 29 == 0 else f"2020-0{1 + i % 4}-1{i % 9}"
+        if i % 31 == 0 and day:
+            day = day.replace("-", "/")
+        amount = None if i % 7 == 0 else (i * 37) % 101
+        rows.append((i * 5 + (i % 3), day, region, "ABC" if i % 2 else "XYZ", amount))
+    df = spark.createDataFrame(rows, "entry_id long, date string, region string, product string, sales_amount int")
+    want = [tuple(r) for r in patterns.rolling_average_single_window(df).collect()]
+    for width in (1, 3, 10, 1 << 16):
+        for n in (2, 3, 5):
+            got = [tuple(r) for r in patterns.rolling_average(df, rows=n, id_range=width).collect()]
+            expect = want if n == 3 else [tuple(r) for r in patterns.rolling_average_single_window(df, rows=n).collect()]
+            assert_rows_match(got, expect)
