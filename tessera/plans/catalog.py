@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.sources import versioned
-from tessera.sources.scratch import new_folder
+from tessera.sources.scratch import new_folder, shared_root
 from tessera.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,50 +33,55 @@ DELETE_ACTION = "delete"
 
 
 def catalog_changes(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(change rows, history rows) of the versioned catalog built from ``updates``."""
+    """(change rows, history rows) of the versioned catalog built from ``updates``.
+
+    Plan: one aggregate gives each deleted product its sorted delete batches (at
+    most one entry per batch); joined to the inserted rows, it gives each row the
+    batch that removes it. One more aggregate over the tagged change events gives
+    the few per-batch totals, numbered into versions on that small table and
+    saved as a checkpoint, so the change rows and the history both reuse it.
+    """
     relevant = updates.where(F.col("action").isin(*ROW_ACTIONS, DELETE_ACTION))
     inserts = relevant.where(F.col("action").isin(*ROW_ACTIONS)).select(*CATALOG_COLUMNS, "batch")
-    deletes = relevant.where(F.col("action") == DELETE_ACTION).select(
-        "product_id", F.col("batch").alias("delete_batch")
-    ).distinct()
-
-    # First later delete batch of each inserted (product, batch) pair.
-    pairs = inserts.select("product_id", "batch").distinct()
-    deaths = (
-        pairs.join(deletes, "product_id")
-        .where(F.col("delete_batch") > F.col("batch"))
-        .groupBy("product_id", "batch").agg(F.min("delete_batch").alias("death"))
+    delete_batches = relevant.where(F.col("action") == DELETE_ACTION).groupBy("product_id").agg(
+        F.sort_array(F.collect_set("batch")).alias("__deletes")
     )
-    lives = inserts.join(deaths, ["product_id", "batch"], "left")
-    change_rows = lives.select(*CATALOG_COLUMNS, F.lit(versioned.INSERT).alias("_op"),
-                               F.col("batch").alias("_batch")).unionByName(
+    lives = inserts.join(delete_batches, "product_id", "left").withColumn(
+        "death", F.array_min(F.filter(F.col("__deletes"), lambda b: b > F.col("batch")))
+    ).drop("__deletes")
+    change_rows = lives.select(
+        *CATALOG_COLUMNS, F.lit(versioned.INSERT).alias("_op"), F.col("batch").alias("_batch")
+    ).unionByName(
         lives.where(F.col("death").isNotNull()).select(
             *CATALOG_COLUMNS, F.lit(versioned.DELETE).alias("_op"), F.col("death").alias("_batch")
         )
     )
 
-    # Effective batches: the first batch, and every batch with a change row.
-    per_batch = change_rows.groupBy("_batch").agg(
+    # Per batch: rows added and removed, and the actions its rows carry.
+    events = change_rows.select("_batch", "_op", F.lit(None).cast("string").alias("__action")).unionByName(
+        relevant.select(F.col("batch").alias("_batch"), F.lit("A").alias("_op"),
+                        F.col("action").alias("__action"))
+    )
+    per_batch = events.groupBy("_batch").agg(
         F.count_if(F.col("_op") == versioned.INSERT).alias("rows_added"),
         F.count_if(F.col("_op") == versioned.DELETE).alias("rows_removed"),
+        F.collect_set("__action").alias("__actions"),
     )
-    actions = relevant.groupBy(F.col("batch").alias("_batch")).agg(
-        F.collect_set("action").alias("__actions")
-    )
-    first = relevant.agg(F.min("batch").alias("_batch"))
-    effective = (
-        actions.join(per_batch, "_batch", "left").join(first.withColumn("__first", F.lit(True)), "_batch", "left")
-        .where(F.col("__first").isNotNull() | (F.coalesce(F.col("rows_added"), F.lit(0))
-                                                + F.coalesce(F.col("rows_removed"), F.lit(0)) > 0))
+    # Effective batches: the first batch, and every batch with a change row.
+    first = F.min("_batch").over(Window.partitionBy(F.lit(0)))
+    effective = per_batch.withColumn("__first", first).where(
+        (F.col("_batch") == F.col("__first")) | (F.col("rows_added") + F.col("rows_removed") > 0)
     )
     numbered = effective.select(
         F.col("_batch").alias("batch"),
         (F.row_number().over(Window.orderBy("_batch")) - 1).cast("bigint").alias("version"),
         F.when(F.size("__actions") == 1, F.element_at("__actions", 1)).otherwise(F.lit("mixed"))
         .alias("operation"),
-        F.coalesce(F.col("rows_added"), F.lit(0)).cast("bigint").alias("rows_added"),
-        F.coalesce(F.col("rows_removed"), F.lit(0)).cast("bigint").alias("rows_removed"),
+        F.col("rows_added").cast("bigint").alias("rows_added"),
+        F.col("rows_removed").cast("bigint").alias("rows_removed"),
     )
+    shared_root(updates.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     versions = numbered.select(F.col("batch").alias("_batch"), F.col("version").alias(versioned.VERSION))
     stamped = change_rows.join(versions, "_batch", "inner").select(
         *CATALOG_COLUMNS, versioned.OP, versioned.VERSION

@@ -77,8 +77,8 @@ def version_range(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(row.lo), int(row.hi)
 
 
-def _check_version(spark: SparkSession, path: str, version: int | None) -> int:
-    lo, hi = version_range(spark, path)
+def _check_version(path: str, version: int | None, bounds: tuple[int, int]) -> int:
+    lo, hi = bounds
     if version is None:
         return hi
     if version < lo or version > hi:
@@ -86,17 +86,22 @@ def _check_version(spark: SparkSession, path: str, version: int | None) -> int:
     return version
 
 
-def changes(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+def changes(
+    spark: SparkSession, path: str, upto: int | None = None, bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """All committed change rows, optionally only up to a version (pushed to the scan)."""
-    lo, hi = version_range(spark, path)
+    lo, hi = bounds or version_range(spark, path)
     rows = spark.read.parquet(_changes_path(path))
     limit = hi if upto is None else min(upto, hi)
     return rows.where(F.col(VERSION) <= F.lit(limit))
 
 
 def data_columns(spark: SparkSession, path: str) -> list[str]:
-    names = spark.read.parquet(_changes_path(path)).columns
-    return [c for c in names if c not in (OP, VERSION)]
+    return _data_columns_of(spark.read.parquet(_changes_path(path)))
+
+
+def _data_columns_of(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c not in (OP, VERSION)]
 
 
 def _same_row(left: DataFrame, right: DataFrame, columns: list[str], prefix: str) -> Column:
@@ -120,16 +125,18 @@ def _live_inserts(rows: DataFrame, columns: list[str], as_of: int) -> DataFrame:
 def snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """Rows of the table as of ``version`` (latest when None). Raises ``VersionError``
     for a version that does not exist or was removed by retention."""
-    as_of = _check_version(spark, path, version)
-    columns = data_columns(spark, path)
-    return _live_inserts(changes(spark, path, as_of), columns, as_of).select(*columns)
+    bounds = version_range(spark, path)
+    as_of = _check_version(path, version, bounds)
+    rows = changes(spark, path, as_of, bounds)
+    columns = _data_columns_of(rows)
+    return _live_inserts(rows, columns, as_of).select(*columns)
 
 
-def lifetimes(spark: SparkSession, path: str) -> DataFrame:
+def lifetimes(spark: SparkSession, path: str, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Every insert row with ``_from`` (its version) and ``_until`` (the version of the
     first identical delete after it, or NULL): the row is in versions [_from, _until)."""
-    columns = data_columns(spark, path)
-    rows = changes(spark, path)
+    rows = changes(spark, path, bounds=bounds)
+    columns = _data_columns_of(rows)
     deletes = rows.where(F.col(OP) == DELETE).groupBy(*columns).agg(
         F.sort_array(F.collect_set(VERSION)).alias("__deletes")
     )
@@ -143,8 +150,8 @@ def lifetimes(spark: SparkSession, path: str) -> DataFrame:
 def all_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """(version, data columns...): the snapshot rows of every retained version."""
     lo, hi = version_range(spark, path)
-    columns = data_columns(spark, path)
-    spans = lifetimes(spark, path)
+    spans = lifetimes(spark, path, (lo, hi))
+    columns = [c for c in spans.columns if c not in ("_from", "_until")]
     last = F.coalesce(F.col("_until") - 1, F.lit(hi))
     first = F.greatest(F.col("_from"), F.lit(lo))
     return spans.where(last >= first).select(
@@ -161,7 +168,7 @@ def version_stats(spark: SparkSession, path: str, sum_column: str | None = None)
     without building any snapshot.
     """
     lo, hi = version_range(spark, path)
-    rows = changes(spark, path)
+    rows = changes(spark, path, bounds=(lo, hi))
     sign = F.when(F.col(OP) == INSERT, F.lit(1)).otherwise(F.lit(-1))
     aggs = [F.sum(sign).alias("__d_rows")]
     if sum_column:
@@ -244,12 +251,16 @@ def commit(
     """Apply one batch as the next version: first remove every current row matching
     ``delete_where`` (a deterministic condition), then add ``inserts`` unchanged.
     A batch that changes nothing makes no version; returns the new version or None."""
-    lo, latest = version_range(spark, path)
+    bounds = version_range(spark, path)
+    latest = bounds[1]
     _guard_uncommitted(spark, path, latest)
     version = latest + 1
     parts = []
     if delete_where is not None:
-        parts.append(_stamp(snapshot(spark, path, latest).where(delete_where), DELETE, version))
+        rows = changes(spark, path, latest, bounds)
+        columns = _data_columns_of(rows)
+        current = _live_inserts(rows, columns, latest).select(*columns)
+        parts.append(_stamp(current.where(delete_where), DELETE, version))
     if inserts is not None:
         _check_schema(spark, path, inserts)
         parts.append(_stamp(inserts, INSERT, version))
@@ -299,8 +310,10 @@ def expire(spark: SparkSession, path: str, new_path: str, keep: int) -> int:
         raise ValueError("keep must be at least 1")
     lo, hi = version_range(spark, path)
     cutoff = max(lo, hi - keep + 1)
-    base = _stamp(snapshot(spark, path, cutoff), INSERT, cutoff)
-    later = changes(spark, path).where(F.col(VERSION) > cutoff)
+    rows = changes(spark, path, cutoff, (lo, hi))
+    columns = _data_columns_of(rows)
+    base = _stamp(_live_inserts(rows, columns, cutoff).select(*columns), INSERT, cutoff)
+    later = changes(spark, path, bounds=(lo, hi)).where(F.col(VERSION) > cutoff)
     kept_history = history(spark, path).where(F.col("version") >= cutoff).drop("rows_changed")
     write_versions(spark, new_path, base.unionByName(later), kept_history)
     return cutoff
