@@ -45,10 +45,6 @@ ERROR_COLUMNS = [f.name for f in ERROR_SCHEMA.fields]
 OUTCOMES = ["unreadable", "short", "other_host", "unparsed", "error_record"]
 
 
-class UnparsedErrorUrl(RuntimeError):
-    """A marker line's URL does not fit the error pattern."""
-
-
 def select_requests(lines: DataFrame, marker: str = ERROR_HOST_MARKER) -> DataFrame:
     """Lines whose URL token contains ``marker``, as (timestamp, message=URL).
 
@@ -145,6 +141,13 @@ def approx_daily_active_devices(errors: DataFrame, relative_error: float = 0.01)
     )
 
 
+def error_code_counts(errors: DataFrame) -> DataFrame:
+    """Error reports and distinct reporting devices per (action, error code)."""
+    return errors.groupBy("action", "error_code").agg(
+        F.count(F.lit(1)).alias("error_reports"), F.count_distinct("cpe_id").alias("devices")
+    )
+
+
 def top_error_devices(errors: DataFrame, n: int = 10) -> DataFrame:
     """Devices on the ``n`` highest distinct report counts, ties included, with the dense rank."""
     counts = errors.groupBy("cpe_id").agg(F.count(F.lit(1)).alias("error_reports"))
@@ -202,6 +205,10 @@ def run_daily_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_error_counts(error_records(_lines(spark, tables_dir)))
 
 
+def run_log_error_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return error_code_counts(error_records(_lines(spark, tables_dir)))
+
+
 def run_top_error_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_error_devices(error_records(_lines(spark, tables_dir)))
 
@@ -276,3 +283,9 @@ c AS (SELECT cpe_id, COUNT(*)::BIGINT AS error_reports FROM err GROUP BY cpe_id)
 r AS (SELECT *, DENSE_RANK() OVER (ORDER BY error_reports DESC)::INTEGER AS report_rank FROM c)
 SELECT * FROM r WHERE report_rank <= 10
 """
+
+LOG_ERROR_CODES_SQL = f"""
+WITH {_TOKENS_SQL}, {_ERRORS_SQL}
+SELECT action, error_code, COUNT(*)::BIGINT AS error_reports, COUNT(DISTINCT cpe_id)::BIGINT AS devices
+FROM err GROUP BY action, error_code
+"""

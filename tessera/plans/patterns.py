@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import iso_date
 from tessera.operators.cumulative import running_total_by_value
 from tessera.operators.lag import lag_across_buckets
+from tessera.operators.keys import null_safe_join
 from tessera.operators.moving import moving_mean
 from tessera.operators.ranking import dense_top_n
 from tessera.sources.tables import read_table
@@ -192,6 +193,46 @@ def run_rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_average(read_table(spark, tables_dir, "regional_sales"))
 
 
+def rolling_average_calendar_days(regional_sales: DataFrame, days: int = 3) -> DataFrame:
+    """Each entry with the mean amount over its (region, product)'s entries dated
+    within the ``days`` calendar days ending on its own date (a RANGE frame on the
+    day; entries whose date does not read as yyyy-MM-dd average over each other).
+
+    Per-day sums and counts are aggregated first (partial aggregation before the
+    shuffle), the window runs over those few rows per group, and the result joins
+    back to the entries; the raw entries are never shuffled by group.
+    """
+    dated = regional_sales.withColumn("__day", F.datediff(iso_date(F.col("date")), F.lit("1970-01-01")))
+    per_day = dated.groupBy("region", "product", "__day").agg(
+        F.sum("sales_amount").alias("__s"), F.count("sales_amount").alias("__n")
+    )
+    frame = Window.partitionBy("region", "product").orderBy("__day").rangeBetween(-(days - 1), 0)
+    means = per_day.select(
+        "region", "product", "__day",
+        F.try_divide(F.sum("__s").over(frame).cast("double"), F.sum("__n").over(frame).cast("double"))
+        .alias("calendar_average_3_days"),
+    )
+    joined = null_safe_join(dated, means, ["region", "product", "__day"], "inner")
+    return joined.select(*regional_sales.columns, "calendar_average_3_days")
+
+
+ROLLING_AVERAGE_CALENDAR_DAYS_SQL = """
+WITH d AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day
+  FROM regional_sales)
+SELECT entry_id, date, region, product, sales_amount,
+       AVG(sales_amount) OVER (PARTITION BY region, product ORDER BY day
+                               RANGE BETWEEN INTERVAL 2 DAYS PRECEDING AND CURRENT ROW)
+       AS calendar_average_3_days
+FROM d
+"""
+
+
+def run_rolling_average_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rolling_average_calendar_days(read_table(spark, tables_dir, "regional_sales"))
+
+
 def top_earners(employees: DataFrame, departments: DataFrame, n: int = 3) -> DataFrame:
     """Employees on one of their department's ``n`` highest distinct salaries (NULL
     salaries rank last), with the department's name.

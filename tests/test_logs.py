@@ -14,6 +14,7 @@ CASES = [
     ("device_error_summary", logs.run_device_error_summary, logs.DEVICE_ERROR_SUMMARY_SQL),
     ("daily_error_counts", logs.run_daily_error_counts, logs.DAILY_ERROR_COUNTS_SQL),
     ("top_error_devices", logs.run_top_error_devices, logs.TOP_ERROR_DEVICES_SQL),
+    ("log_error_codes", logs.run_log_error_codes, logs.LOG_ERROR_CODES_SQL),
 ]
 
 
