@@ -178,3 +178,17 @@ def test_skew_demo_small_size(spark):
     right = spark.createDataFrame([(k, j) for k in range(1, 6) for j in range(5)], "id long, copy long")
     salted = salted_join(left, right, "id", [1], 10)
     assert salted.agg(F.count(F.lit(1))).first()[0] == 50100 == left.join(right, "id").count()
+
+
+def test_top_product_tie_goes_to_smallest_id(spark):
+    s = _sales(spark, [(5, 1, "2020-01-01", 1), (5, 1, "2020-01-01", 1), (3, 1, "2020-01-01", 1),
+                       (3, 2, "2020-01-01", 1), (None, 1, "2020-01-01", 1), (None, 1, "2020-01-01", 1),
+                       (None, 1, "2020-01-01", 1)])
+    assert [tuple(r) for r in sales.top_product(s).collect()] == [(3, 2)]
+
+
+def test_month_number_merges_years(spark):
+    s = _sales(spark, [(1, 1, "2020-07-01", 3), (1, 1, "2021-07-09", 4), (1, 1, None, 5), (1, 1, "2021-01-02", None)])
+    got = sorted(((r.month is not None, r.month or 0), r.total_pieces_sold, r.running_avg_3_months)
+                 for r in sales.monthly_moving_average(s).collect())
+    assert got == [((False, 0), 5, 5.0), ((True, 1), None, 5.0), ((True, 7), 7, 6.0)]
