@@ -5,6 +5,11 @@ backslash escape that a later reader can misread; these options keep every value
 as written: quotes are doubled (RFC 4180), blanks are kept, NULL is an unquoted
 empty field and the empty string a quoted one. ``multiLine`` lets quoted values
 span lines, so texts with line breaks also come back whole.
+
+On reading, Spark turns every parsed value equal to ``nullValue`` into NULL, the
+quoted empty string included when ``nullValue`` is empty. So the reader names a
+sentinel as its null value: an unquoted empty field parses to the sentinel and
+becomes NULL, while a quoted empty field parses to ``""`` and stays a string.
 """
 
 from __future__ import annotations
@@ -24,8 +29,12 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# What an unquoted empty field parses to on reading; no written value equals it.
+NULL_SENTINEL = "\u0000null\u0000"
+
 READ_OPTIONS = {
     **CSV_OPTIONS,
+    "nullValue": NULL_SENTINEL,
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",

@@ -34,3 +34,16 @@ def test_restart_and_rerun(spark, workdir):
 
     run_until_caught_up(spark, landing, output, checkpoint)
     assert read_error_output(spark, output).count() == 9
+
+
+def test_strict_stream_fails_and_commits_nothing(spark, workdir):
+    landing, output, checkpoint = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/cp"
+    bad = LINE.format(s=1, d=1).replace("/errors/BOX-1/reboot/1/2", "/status/ok")
+    _land(landing, "a.json", [json.dumps({"message": LINE.format(s=2, d=1)}), json.dumps({"message": bad})])
+    try:
+        run_until_caught_up(spark, landing, output, checkpoint, on_error="fail")
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    assert not os.path.exists(output) or read_error_output(spark, output).count() == 0
