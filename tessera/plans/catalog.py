@@ -163,6 +163,23 @@ def run_catalog_changes_between(spark: SparkSession, tables_dir: str) -> DataFra
     return changes_between(spark, _built(spark, tables_dir), 0, None)
 
 
+def product_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Per version and product: rows added and rows removed by that version.
+
+    Read straight from the change rows, whose delete rows are copies of the rows
+    removed, so no snapshot is built and no group is collected.
+    """
+    rows = versioned.changes(spark, path)
+    return rows.groupBy(F.col(versioned.VERSION).alias("version"), "product_id").agg(
+        F.count_if(F.col(versioned.OP) == versioned.INSERT).alias("rows_added"),
+        F.count_if(F.col(versioned.OP) == versioned.DELETE).alias("rows_removed"),
+    )
+
+
+def run_catalog_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_changes(spark, _built(spark, tables_dir))
+
+
 # ------------------------------------------------------------ the bronze program
 
 # The row the bronze program appends, as (product_id, product_name, price).
@@ -283,3 +300,12 @@ SELECT version::BIGINT AS version, operation, row_count::BIGINT AS row_count,
        price_sum::BIGINT AS price_sum
 FROM v
 """
+
+CATALOG_PRODUCT_CHANGES_SQL = f"""
+WITH {_LIVES_SQL},
+ev AS (
+  SELECT batch, product_id, 1 AS added, 0 AS removed FROM life
+  UNION ALL SELECT death, product_id, 0, 1 FROM life WHERE death IS NOT NULL)
+SELECT v.version, ev.product_id, SUM(added)::BIGINT AS rows_added, SUM(removed)::BIGINT AS rows_removed
+FROM ev JOIN ver v USING (batch) GROUP BY v.version, ev.product_id
+"""

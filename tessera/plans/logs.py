@@ -156,6 +156,31 @@ def top_error_devices(errors: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+# A line counts as late when its landing file arrived more than this after the line's time.
+LATE_AFTER_SECONDS = 24 * 3600
+
+
+def late_arrivals(lines: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per arrival day (UTC): lines with a readable time, how many arrived more than
+    ``late_after_seconds`` after that time, and the largest delay in seconds.
+
+    The line's own time has no zone; it is read as UTC, like the arrival time.
+    Requires a UTC session time zone.
+    """
+    tokens = whitespace_tokens(F.col("message"))
+    moment = local_datetime(F.concat(token(tokens, 1), F.lit(" "), token(tokens, 2)))
+    staged = lines.select(
+        F.to_date("arrived_at").alias("arrival_day"),
+        ((F.unix_micros(F.col("arrived_at")) - F.unix_micros(moment.cast("timestamp"))) / F.lit(1e6))
+        .alias("__delay"),
+    ).where(F.col("__delay").isNotNull())
+    return staged.groupBy("arrival_day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("__delay") > late_after_seconds).alias("late_lines"),
+        F.max("__delay").alias("max_delay_seconds"),
+    )
+
+
 def append_error_json(errors: DataFrame, folder: str) -> None:
     """Append error records as JSON-lines files; files already there are not touched."""
     errors.write.mode("append").option("ignoreNullFields", "false").json(folder)
@@ -209,6 +234,10 @@ def run_log_error_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_code_counts(error_records(_lines(spark, tables_dir)))
 
 
+def run_log_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_arrivals(_lines(spark, tables_dir))
+
+
 def run_top_error_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_error_devices(error_records(_lines(spark, tables_dir)))
 
@@ -289,3 +318,16 @@ WITH {_TOKENS_SQL}, {_ERRORS_SQL}
 SELECT action, error_code, COUNT(*)::BIGINT AS error_reports, COUNT(DISTINCT cpe_id)::BIGINT AS devices
 FROM err GROUP BY action, error_code
 """
+
+LOG_LATE_ARRIVALS_SQL = r"""
+WITH tok AS (
+  SELECT arrived_at, string_split_regex(message, '[ \t\n\x0B\f\r]+') AS t FROM log_lines),
+d AS (
+  SELECT CAST(arrived_at AS DATE) AS arrival_day,
+         (epoch_us(CAST(arrived_at AS TIMESTAMP)) - epoch_us(TRY_CAST(t[2] || ' ' || t[3] AS TIMESTAMP)))
+           / 1e6 AS delay
+  FROM tok)
+SELECT arrival_day, COUNT(*)::BIGINT AS lines, COUNT(*) FILTER (WHERE delay > 86400)::BIGINT AS late_lines,
+       MAX(delay) AS max_delay_seconds
+FROM d WHERE delay IS NOT NULL GROUP BY arrival_day
+"""

@@ -371,7 +371,7 @@ def run_seller_daily_attainment(spark: SparkSession, tables_dir: str) -> DataFra
 # -------------------------------------------------------------------- seller standings
 
 
-def seller_standings(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+def seller_standings(sales: DataFrame, sellers: DataFrame, periods: tuple = ()) -> DataFrame:
     """Label each product's sellers by their total pieces.
 
     Sales of unknown sellers are dropped; totals per (product, seller) are
@@ -379,13 +379,19 @@ def seller_standings(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     NULL totals lowest. One row per label that holds:
     d = a -> ONLY_OR_TIED; d = 2 -> SECOND_TOP; a = 1 and d > 2 -> LEAST, and for
     the NULL product, a = 1 -> LEAST. The middle of three totals gets two labels.
+    ``periods`` are (name, Column) pairs that split the standings further, e.g. by
+    year and quarter; they lead the output columns.
 
     Plan: semi join to sellers, partial+final aggregate, one window shuffle over
     the per-pair totals (one row per seller of a product), and a generator.
     """
     kept = sales.join(sellers.select("seller_id"), on="seller_id", how="left_semi")
-    totals = kept.groupBy("product_id", "seller_id").agg(F.sum("num_pieces_sold").alias("__total"))
-    by_product = Window.partitionBy("product_id")
+    period_names = [name for name, _ in periods]
+    for name, expr in periods:
+        kept = kept.withColumn(name, expr)
+    keys = [*period_names, "product_id"]
+    totals = kept.groupBy(*keys, "seller_id").agg(F.sum("num_pieces_sold").alias("__total"))
+    by_product = Window.partitionBy(*keys)
     ranked = totals.withColumn(
         "__d", F.dense_rank().over(by_product.orderBy(F.col("__total").desc_nulls_last()))
     ).withColumn(
@@ -397,7 +403,7 @@ def seller_standings(sales: DataFrame, sellers: DataFrame) -> DataFrame:
         (d == 2, SECOND_TOP),
         ((a == 1) & ((d > 2) | F.col("product_id").isNull()), LEAST),
     ]
-    return explode_labels(ranked, rules, "type").select("product_id", "seller_id", "type")
+    return explode_labels(ranked, rules, "type").select(*keys, "seller_id", "type")
 
 
 SELLER_STANDINGS_SQL = """
@@ -450,6 +456,34 @@ def run_seller_standings_sorted(spark: SparkSession, tables_dir: str) -> DataFra
     return seller_standings_sorted(*_tables(spark, tables_dir, "piece_sales", "sellers"))
 
 
+def seller_standings_by_quarter(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Seller standings per calendar quarter (NULL dates form one period)."""
+    return seller_standings(
+        sales, sellers, periods=(("year", F.year("date")), ("quarter", F.quarter("date")))
+    )
+
+
+SELLER_STANDINGS_BY_QUARTER_SQL = """
+WITH kept AS (
+  SELECT *, CAST(year(date) AS INTEGER) AS yr, CAST(quarter(date) AS INTEGER) AS qr FROM piece_sales
+  WHERE seller_id IN (SELECT seller_id FROM sellers)),
+totals AS (SELECT yr, qr, product_id, seller_id, SUM(num_pieces_sold) AS total FROM kept GROUP BY 1, 2, 3, 4),
+ranked AS (
+  SELECT *, DENSE_RANK() OVER (PARTITION BY yr, qr, product_id ORDER BY total DESC NULLS LAST) AS d,
+            DENSE_RANK() OVER (PARTITION BY yr, qr, product_id ORDER BY total ASC NULLS FIRST) AS a
+  FROM totals)
+SELECT yr AS year, qr AS quarter, product_id, seller_id,
+       'Only seller or multiple sellers with the same results' AS type FROM ranked WHERE d = a
+UNION ALL SELECT yr, qr, product_id, seller_id, 'Second top seller' FROM ranked WHERE d = 2
+UNION ALL SELECT yr, qr, product_id, seller_id, 'Least seller' FROM ranked
+WHERE a = 1 AND (d > 2 OR product_id IS NULL)
+"""
+
+
+def run_seller_standings_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seller_standings_by_quarter(*_tables(spark, tables_dir, "piece_sales", "sellers"))
+
+
 class SalesReport(NamedTuple):
     counts: DataFrame
     standings: DataFrame

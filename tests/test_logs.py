@@ -15,6 +15,7 @@ CASES = [
     ("daily_error_counts", logs.run_daily_error_counts, logs.DAILY_ERROR_COUNTS_SQL),
     ("top_error_devices", logs.run_top_error_devices, logs.TOP_ERROR_DEVICES_SQL),
     ("log_error_codes", logs.run_log_error_codes, logs.LOG_ERROR_CODES_SQL),
+    ("log_late_arrivals", logs.run_log_late_arrivals, logs.LOG_LATE_ARRIVALS_SQL),
 ]
 
 

@@ -23,6 +23,8 @@ CASES = [
      sales.SELLER_STANDINGS_FOR_PRODUCT_SQL),
     ("seller_standings_sorted", sales.run_seller_standings_sorted, sales.SELLER_STANDINGS_SORTED_SQL),
     ("sales_report", sales.run_sales_report, sales.SALES_REPORT_SQL),
+    ("seller_standings_by_quarter", sales.run_seller_standings_by_quarter,
+     sales.SELLER_STANDINGS_BY_QUARTER_SQL),
     ("monthly_moving_average", sales.run_monthly_moving_average, sales.MONTHLY_MOVING_AVERAGE_SQL),
     ("monthly_moving_average_calendar", sales.run_monthly_moving_average_calendar,
      sales.MONTHLY_MOVING_AVERAGE_CALENDAR_SQL),

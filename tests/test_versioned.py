@@ -18,6 +18,7 @@ CASES = [
     ("catalog_compact", catalog.run_catalog_compact, catalog.CATALOG_COMPACT_SQL),
     ("catalog_changes_between", catalog.run_catalog_changes_between, catalog.CATALOG_CHANGES_BETWEEN_SQL),
     ("products_bronze_job", catalog.run_products_bronze_job, catalog.PRODUCTS_BRONZE_JOB_SQL),
+    ("catalog_product_changes", catalog.run_catalog_product_changes, catalog.CATALOG_PRODUCT_CHANGES_SQL),
 ]
 
 
