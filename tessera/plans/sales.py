@@ -704,6 +704,65 @@ def run_top_products_per_seller(spark: SparkSession, tables_dir: str) -> DataFra
     return top_products_per_seller(read_table(spark, tables_dir, "piece_sales"))
 
 
+def seller_target_streaks(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller: days on which pieces sold met the daily target, and the longest
+    run of consecutive such calendar days (the earliest when runs tie).
+
+    A day meets the target when its summed pieces and the target are both non-NULL
+    and pieces >= target; a day without sales does not. Sellers with kept sales but
+    no met day have a streak of 0. Runs are found as islands: on met days, the day
+    number minus the day's rank within the seller is constant along a run. Windows
+    run over the per-seller daily totals, at most one row per seller and day.
+    """
+    daily = seller_daily_attainment(sales, sellers)
+    met = daily.where(F.col("pieces") >= F.col("daily_target")).select("seller_id", "date")
+    order = Window.partitionBy("seller_id").orderBy("date")
+    islands = met.withColumn(
+        "__island", F.datediff("date", F.lit("1970-01-01")) - F.row_number().over(order)
+    )
+    runs = islands.groupBy("seller_id", "__island").agg(
+        F.count(F.lit(1)).alias("streak"), F.min("date").alias("streak_start"),
+        F.max("date").alias("streak_end"),
+    )
+    best = runs.withColumn(
+        "__rank", F.row_number().over(
+            Window.partitionBy("seller_id").orderBy(F.col("streak").desc(), F.col("streak_start").asc())
+        )
+    ).where(F.col("__rank") == 1)
+    per_seller = daily.groupBy("seller_id").agg(
+        F.count_if(F.col("pieces") >= F.col("daily_target")).alias("met_days")
+    )
+    return per_seller.join(best, "seller_id", "left").select(
+        "seller_id", "met_days", F.coalesce(F.col("streak"), F.lit(0)).alias("longest_streak"),
+        "streak_start", "streak_end",
+    )
+
+
+SELLER_TARGET_STREAKS_SQL = """
+WITH daily AS (
+  SELECT s.seller_id, s.date, SUM(s.num_pieces_sold) AS pieces, k.daily_target
+  FROM piece_sales s JOIN sellers k ON s.seller_id = k.seller_id
+  WHERE s.date IS NOT NULL GROUP BY s.seller_id, s.date, k.daily_target),
+met AS (SELECT seller_id, date FROM daily WHERE pieces >= daily_target),
+isl AS (SELECT seller_id, date,
+               date_diff('day', DATE '1970-01-01', date)
+                 - ROW_NUMBER() OVER (PARTITION BY seller_id ORDER BY date) AS island FROM met),
+runs AS (SELECT seller_id, COUNT(*) AS streak, MIN(date) AS streak_start, MAX(date) AS streak_end
+         FROM isl GROUP BY seller_id, island),
+best AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY seller_id ORDER BY streak DESC, streak_start) AS rk
+         FROM runs),
+per AS (SELECT seller_id, COUNT(*) FILTER (WHERE pieces >= daily_target)::BIGINT AS met_days
+        FROM daily GROUP BY seller_id)
+SELECT per.seller_id, per.met_days, COALESCE(best.streak, 0)::BIGINT AS longest_streak,
+       best.streak_start, best.streak_end
+FROM per LEFT JOIN best ON per.seller_id = best.seller_id AND best.rk = 1
+"""
+
+
+def run_seller_target_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seller_target_streaks(*_tables(spark, tables_dir, "piece_sales", "sellers"))
+
+
 # ---------------------------------------------------------------------------- skew
 
 SALTED_JOIN_COLUMNS = [

@@ -25,9 +25,13 @@ from tessera.plans.logs import error_records, read_error_json
 
 LANDING_SCHEMA = T.StructType([T.StructField("message", T.StringType())])
 
+# Landing files per micro-batch, so a backlog after downtime runs as several
+# bounded batches instead of one very large one.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def error_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     on_error: str = "drop",
 ) -> DataFrame:
     """A streaming DataFrame of error records parsed from files landing in ``landing_dir``
@@ -44,7 +48,7 @@ def start_error_stream(
     output_dir: str,
     checkpoint_dir: str,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     on_error: str = "drop",
 ) -> StreamingQuery:
     """Start the job. With ``processing_time`` (e.g. ``'1 minute'``) it runs until
@@ -65,7 +69,7 @@ def start_error_stream(
 
 def run_until_caught_up(
     spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None, on_error: str = "drop",
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, on_error: str = "drop",
 ) -> StreamingQuery:
     """Process every landing file not yet committed, then stop; raises if the query failed."""
     query = start_error_stream(

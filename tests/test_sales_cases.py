@@ -192,3 +192,15 @@ def test_month_number_merges_years(spark):
     got = sorted(((r.month is not None, r.month or 0), r.total_pieces_sold, r.running_avg_3_months)
                  for r in sales.monthly_moving_average(s).collect())
     assert got == [((False, 0), 5, 5.0), ((True, 1), None, 5.0), ((True, 7), 7, 6.0)]
+
+
+def test_seller_target_streaks(spark):
+    rows = [(1, 1, f"2020-01-0{d}", n) for d, n in [(1, 5), (2, 6), (3, 1), (4, 7), (5, 9), (7, 8), (8, 5)]]
+    rows += [(2, 1, "2020-01-03", 9)]  # a second product lifts day 3 over the target
+    rows += [(1, 2, "2020-01-01", 1), (1, 3, "2020-01-01", None), (1, 4, "2020-01-01", 3)]
+    s = _sales(spark, rows)
+    k = _sellers(spark, {1: 5, 2: 10, 3: 1, 4: None})
+    got = {r.seller_id: tuple(r)[1:] for r in sales.seller_target_streaks(s, k).collect()}
+    d = dt.date
+    assert got == {1: (7, 5, d(2020, 1, 1), d(2020, 1, 5)), 2: (0, 0, None, None),
+                   3: (0, 0, None, None), 4: (0, 0, None, None)}

@@ -25,6 +25,7 @@ CASES = [
     ("sales_report", sales.run_sales_report, sales.SALES_REPORT_SQL),
     ("seller_standings_by_quarter", sales.run_seller_standings_by_quarter,
      sales.SELLER_STANDINGS_BY_QUARTER_SQL),
+    ("seller_target_streaks", sales.run_seller_target_streaks, sales.SELLER_TARGET_STREAKS_SQL),
     ("monthly_moving_average", sales.run_monthly_moving_average, sales.MONTHLY_MOVING_AVERAGE_SQL),
     ("monthly_moving_average_calendar", sales.run_monthly_moving_average_calendar,
      sales.MONTHLY_MOVING_AVERAGE_CALENDAR_SQL),
