@@ -12,12 +12,13 @@ a micro-batch needs no shuffle and no state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.dates import iso_date, local_datetime
 from tessera.functions.text import token, whitespace_tokens
+from tessera.operators.lag import lag_across_buckets
 from tessera.operators.ranking import top_n_values
 from tessera.sources.scratch import new_folder
 from tessera.sources.tables import read_table
@@ -45,22 +46,23 @@ ERROR_COLUMNS = [f.name for f in ERROR_SCHEMA.fields]
 OUTCOMES = ["unreadable", "short", "other_host", "unparsed", "error_record"]
 
 
-def select_requests(lines: DataFrame, marker: str = ERROR_HOST_MARKER) -> DataFrame:
+def select_requests(lines: DataFrame, marker: str = ERROR_HOST_MARKER, keep: tuple = ()) -> DataFrame:
     """Lines whose URL token contains ``marker``, as (timestamp, message=URL).
 
     NULL and short lines have no URL token and are dropped. The time is tokens 1
-    and 2 read as a local date-time; NULL when unreadable.
+    and 2 read as a local date-time; NULL when unreadable. ``keep`` names input
+    columns to carry along (after the two output columns).
     """
     tokens = whitespace_tokens(F.col("message"))
-    staged = lines.select(tokens.alias("__tokens"))
+    staged = lines.select(tokens.alias("__tokens"), *keep)
     url = token(F.col("__tokens"), URL_TOKEN)
     moment = local_datetime(F.concat(token(F.col("__tokens"), 1), F.lit(" "), token(F.col("__tokens"), 2)))
     return staged.where(url.contains(marker)).select(
-        F.date_format(moment, TIMESTAMP_FORMAT).alias("timestamp"), url.alias("message")
+        F.date_format(moment, TIMESTAMP_FORMAT).alias("timestamp"), url.alias("message"), *keep
     )
 
 
-def parse_errors(requests: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_errors(requests: DataFrame, on_error: str = "drop", keep: tuple = ()) -> DataFrame:
     """Break each URL into fqdn, device (cpe_id), action and error code.
 
     ``on_error='drop'`` skips URLs without a match; ``on_error='fail'`` makes the job
@@ -87,12 +89,14 @@ def parse_errors(requests: DataFrame, on_error: str = "drop") -> DataFrame:
         group(3).alias("action"),
         F.replace(group(4), F.lit("/"), F.lit(".")).try_cast("float").alias("error_code"),
         "message",
+        *keep,
     )
 
 
-def error_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Log lines to error records: ``select_requests`` then ``parse_errors``."""
-    return parse_errors(select_requests(lines), on_error)
+def error_records(lines: DataFrame, on_error: str = "drop", keep: tuple = ()) -> DataFrame:
+    """Log lines to error records: ``select_requests`` then ``parse_errors``; ``keep``
+    names input columns to carry along."""
+    return parse_errors(select_requests(lines, keep=keep), on_error, keep)
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
@@ -181,6 +185,57 @@ def late_arrivals(lines: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     )
 
 
+# A device's next error report starts a new session after a gap of at least this.
+SESSION_GAP_SECONDS = 3600
+
+
+def _report_seconds(timestamp: Column) -> Column:
+    """Seconds since the epoch of a formatted report time (hundredths kept)."""
+    whole = F.unix_timestamp(F.substring(timestamp, 1, 19), "yyyy-MM-dd'T'HH:mm:ss")
+    return whole + F.substring(timestamp, 21, 2).cast("int") / F.lit(100.0)
+
+
+def device_error_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per device, runs of error reports whose consecutive gaps are under
+    ``gap_seconds``: session_start, session_end (report time texts) and reports.
+
+    Reports are ordered per device by time, then by line id (``line_id`` must be a
+    unique column of ``lines``); reports without a readable time are left out.
+    Both steps that follow the order run per (device, day) bucket in parallel and
+    stitch buckets with small carry tables, so a device sending a large share of
+    all reports is not gathered into one task: the previous report's time comes
+    from ``lag_across_buckets``, and each report's session start is the latest
+    start at or before it (a running maximum, carried across buckets the same way).
+    """
+    errors = error_records(lines, keep=("line_id",)).where(F.col("timestamp").isNotNull())
+    timed = errors.withColumn("__t", _report_seconds(F.col("timestamp"))).withColumn(
+        "__day", F.substring("timestamp", 1, 10)
+    )
+    with_prev = lag_across_buckets(
+        timed, "__t", order_by=["__t", "line_id"], buckets=[F.col("__day")],
+        previous="__prev_t", has_previous="__has_prev", partition_by=["cpe_id"],
+    )
+    start_key = F.struct(F.col("__t").alias("t"), F.col("line_id").alias("id"), F.col("timestamp").alias("ts"))
+    is_start = ~F.col("__has_prev") | (F.col("__t") - F.col("__prev_t") >= F.lit(gap_seconds))
+    marked = with_prev.withColumn("__start", F.when(is_start, start_key))
+
+    in_bucket = (
+        Window.partitionBy("cpe_id", "__day").orderBy("__t", "line_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    filled = marked.withColumn("__start_in", F.max("__start").over(in_bucket))
+    per_bucket = marked.groupBy("cpe_id", "__day").agg(F.max("__start").alias("__bucket_start"))
+    earlier = Window.partitionBy("cpe_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("cpe_id", "__day", F.max("__bucket_start").over(earlier).alias("__carry"))
+    sessions = filled.join(carry, ["cpe_id", "__day"], "inner").withColumn(
+        "__session", F.coalesce(F.col("__start_in"), F.col("__carry"))
+    )
+    return sessions.groupBy("cpe_id", "__session").agg(
+        F.max_by(F.col("timestamp"), F.struct("__t", "line_id")).alias("session_end"),
+        F.count(F.lit(1)).alias("reports"),
+    ).select("cpe_id", F.col("__session.ts").alias("session_start"), "session_end", "reports")
+
+
 def append_error_json(errors: DataFrame, folder: str) -> None:
     """Append error records as JSON-lines files; files already there are not touched."""
     errors.write.mode("append").option("ignoreNullFields", "false").json(folder)
@@ -238,6 +293,10 @@ def run_log_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals(_lines(spark, tables_dir))
 
 
+def run_device_error_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_error_sessions(_lines(spark, tables_dir))
+
+
 def run_top_error_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_error_devices(error_records(_lines(spark, tables_dir)))
 
@@ -331,3 +390,27 @@ SELECT arrival_day, COUNT(*)::BIGINT AS lines, COUNT(*) FILTER (WHERE delay > 86
        MAX(delay) AS max_delay_seconds
 FROM d WHERE delay IS NOT NULL GROUP BY arrival_day
 """
+
+DEVICE_ERROR_SESSIONS_SQL = r"""
+WITH tok AS (
+  SELECT line_id, string_split_regex(message, '[ \t\n\x0B\f\r]+') AS t FROM log_lines),
+req AS (
+  SELECT line_id,
+    left(strftime(TRY_CAST(t[2] || ' ' || t[3] AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S.%f'), 22) || 'Z' AS ts,
+    t[13] AS url
+  FROM tok WHERE len(t) >= 13 AND contains(t[13], 'omwssu')),
+err AS (
+  SELECT line_id, ts, regexp_extract(url, '(.*?/errors)/(.*?)/(.*?)/(\d+/\d+)', 2) AS cpe_id
+  FROM req WHERE regexp_matches(url, '(.*?/errors)/(.*?)/(.*?)/(\d+/\d+)') AND ts IS NOT NULL),
+timed AS (
+  SELECT *, epoch(CAST(replace(left(ts, 19), 'T', ' ') AS TIMESTAMP)) + CAST(substr(ts, 21, 2) AS INT) / 100.0
+            AS secs FROM err),
+gaps AS (
+  SELECT *, secs - LAG(secs) OVER (PARTITION BY cpe_id ORDER BY secs, line_id) AS gap FROM timed),
+numbered AS (
+  SELECT *, SUM(CASE WHEN gap IS NULL OR gap >= 3600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY cpe_id ORDER BY secs, line_id ROWS UNBOUNDED PRECEDING) AS session FROM gaps)
+SELECT cpe_id, arg_min(ts, (secs, line_id)) AS session_start, arg_max(ts, (secs, line_id)) AS session_end,
+       COUNT(*)::BIGINT AS reports
+FROM numbered GROUP BY cpe_id, session
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("top_error_devices", logs.run_top_error_devices, logs.TOP_ERROR_DEVICES_SQL),
     ("log_error_codes", logs.run_log_error_codes, logs.LOG_ERROR_CODES_SQL),
     ("log_late_arrivals", logs.run_log_late_arrivals, logs.LOG_LATE_ARRIVALS_SQL),
+    ("device_error_sessions", logs.run_device_error_sessions, logs.DEVICE_ERROR_SESSIONS_SQL),
 ]
 
 
@@ -91,3 +92,24 @@ def test_approx_devices_within_error(spark, tables_dir):
     assert set(approx) == set(truth)
     for day, n in truth.items():
         assert abs(approx[day] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_sessions_cross_midnight_and_split_on_gaps(spark):
+    # Made-up report times of two invented devices.
+    times = [("BOX-1", "2019-08-27 23:30:00"), ("BOX-1", "2019-08-28 00:10:00"), ("BOX-1", "2019-08-28 00:59:59.99"),
+             ("BOX-1", "2019-08-28 02:00:00"), ("BOX-1", "2019-08-28 02:00:00"), ("BOX-2", "2019-08-28 00:00:00"),
+             ("BOX-2", "2019-08-28 01:00:00")]
+    rows = []
+    for i, (device, moment) in enumerate(times):
+        day, clock = moment.split(" ")
+        line = (f"edge1.cdn {day} {clock} 0.001 192.0.2.1 15192 external g.nl - - - GET "
+                f"http://omwssu.example.com/errors/{device}/reboot/1/2 1.1")
+        rows.append((i, line))
+    lines = spark.createDataFrame(rows, "line_id long, message string")
+    got = sorted(tuple(r) for r in logs.device_error_sessions(lines).collect())
+    assert got == [
+        ("BOX-1", "2019-08-27T23:30:00.00Z", "2019-08-28T00:59:59.99Z", 3),
+        ("BOX-1", "2019-08-28T02:00:00.00Z", "2019-08-28T02:00:00.00Z", 2),
+        ("BOX-2", "2019-08-28T00:00:00.00Z", "2019-08-28T00:00:00.00Z", 1),
+        ("BOX-2", "2019-08-28T01:00:00.00Z", "2019-08-28T01:00:00.00Z", 1),
+    ]
