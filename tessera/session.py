@@ -19,6 +19,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large inputs (tens of terabytes and up). Shuffles start with many
+# partitions and adaptive execution coalesces them to ~256 MB each at run time, so
+# no partition outgrows a task's memory; scans split files into 512 MB pieces;
+# a shuffle partition counts as skewed above 5x the median and 512 MB and is split.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tessera",
