@@ -7,7 +7,9 @@ of a later one), and:
 
 1. Within each bucket, a window gives each row its position and the sum and count
    of the non-NULL values among itself and up to ``k`` earlier rows of the bucket.
-2. The last ``k`` rows of each bucket (a small table) are ordered per group; a
+2. The last ``k`` rows of each bucket are picked from the input with a
+   ``row_number() <= k`` filter, which Spark plans as a map-side WindowGroupLimit,
+   so only ``k`` rows per bucket and task are shuffled. Ordered per group, a
    sliding ``collect_list`` over them gives, at each bucket's end, the last ``k``
    values of the group so far, and a lag hands that list to the next bucket.
 3. A join brings the list to the bucket's rows; a row at position ``p <= k`` takes
@@ -56,11 +58,13 @@ def moving_mean(
         staged.withColumn("__pos", F.row_number().over(in_bucket))
         .withColumn("__own_sum", F.sum(v).over(frame))
         .withColumn("__own_n", F.count(v).over(frame))
-        .withColumn("__size", F.count(F.lit(1)).over(Window.partitionBy(*group)))
     )
 
-    tails = rows.where(F.col("__pos") > F.col("__size") - preceding).select(
-        *group, *order_cols, "__pos", "__size", F.struct(v.alias("v")).alias("__cell")
+    from_end = Window.partitionBy(*group).orderBy(*[F.col(c).desc_nulls_last() for c in order_cols])
+    tails = (
+        staged.select(*group, *order_cols, F.struct(v.alias("v")).alias("__cell"))
+        .withColumn("__from_end", F.row_number().over(from_end))
+        .where(F.col("__from_end") <= preceding)
     )
     across = Window.partitionBy(*partition_by).orderBy(
         *[F.col(c).asc_nulls_first() for c in bucket_cols], *ordered
@@ -68,7 +72,7 @@ def moving_mean(
     sliding = tails.withColumn(
         "__last_values", F.collect_list("__cell").over(across.rowsBetween(-(preceding - 1), 0))
     )
-    ends = sliding.where(F.col("__pos") == F.col("__size")).select(*group, "__last_values")
+    ends = sliding.where(F.col("__from_end") == 1).select(*group, "__last_values")
     by_bucket = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in bucket_cols])
     carry = ends.withColumn("__carry", F.lag("__last_values", 1).over(by_bucket)).drop("__last_values")
 
@@ -85,5 +89,5 @@ def moving_mean(
     total = F.coalesce(F.col("__own_sum").cast("double"), F.lit(0.0)) + F.coalesce(carry_sum, F.lit(0.0))
     mean = F.when(total_n > 0, total / total_n.cast("double"))
     return joined.withColumn(out, mean).drop(
-        "__pos", "__own_sum", "__own_n", "__size", "__carry", *order_cols, *bucket_cols
+        "__pos", "__own_sum", "__own_n", "__carry", *order_cols, *bucket_cols
     )
