@@ -5,6 +5,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def null_safe_join(
@@ -25,3 +27,37 @@ def null_safe_join(
     )
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])
+
+
+def _placeholder(dtype: T.DataType) -> Column:
+    """Some non-NULL value of ``dtype``, standing in for NULL next to an is-NULL flag."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.DateType):
+        return F.make_date(F.lit(1970), F.lit(1), F.lit(1))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    return F.lit(0).cast(dtype)
+
+
+def encode_keys(df: DataFrame, keys: list[tuple[str, Column]]) -> tuple[DataFrame, list[str], list[Column]]:
+    """Add each key as two non-NULL columns, ``<name>_null`` (is it NULL) and
+    ``<name>_value`` (the value, or a placeholder when NULL).
+
+    Grouping, partitioning or joining on the pairs treats NULL as one value, like
+    ``<=>``, but with plain equality: a join on the pairs can reuse a partitioning
+    (and sort) on the same pairs made earlier in the plan, where a NULL-safe join
+    on the raw columns would shuffle again. Returns the frame, the new column
+    names, and ascending NULLs-first sort expressions for the keys.
+    """
+    names: list[str] = []
+    order: list[Column] = []
+    for name, expr in keys:
+        dtype = df.select(expr.alias("k")).schema["k"].dataType
+        flag, value = f"{name}_null", f"{name}_value"
+        df = df.withColumn(flag, expr.isNull()).withColumn(value, F.coalesce(expr, _placeholder(dtype)))
+        names += [flag, value]
+        order += [F.col(flag).desc(), F.col(value).asc()]
+    return df, names, order

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import null_safe_join
+from tessera.operators.keys import encode_keys
 
 
 def lag_across_buckets(
@@ -45,40 +45,38 @@ def lag_across_buckets(
     within a bucket (e.g. the id when the bucket fixes the date); the per-bucket
     last value is then a hash aggregate instead of a sort aggregate.
     """
-    bucket_cols = [f"__bucket{i}" for i in range(len(buckets))]
-    staged = df
-    for name, expr in zip(bucket_cols, buckets):
-        staged = staged.withColumn(name, expr)
-    group = [*partition_by, *bucket_cols]
+    # Group keys (series and bucket) as non-NULL (flag, value) pairs: the window,
+    # the carry aggregate and the join back all use the same plain keys, so the
+    # join can reuse the window's partitioning of the rows.
+    keyed = [(f"__p{i}", F.col(c)) for i, c in enumerate(partition_by)]
+    keyed += [(f"__b{i}", expr) for i, expr in enumerate(buckets)]
+    staged, group, key_order = encode_keys(df, keyed)
+    series = group[: 2 * len(partition_by)]
+    bucket_order = key_order[len(series):]
     order = [F.col(c).asc_nulls_first() for c in order_by]
 
     in_bucket = Window.partitionBy(*group).orderBy(*order)
-    staged = (
+    rows = (
         staged.withColumn("__pos", F.row_number().over(in_bucket))
         .withColumn("__prev_in", F.lag(F.col(value), 1).over(in_bucket))
     )
 
-    tails = df
-    for name, expr in zip(bucket_cols, buckets):
-        tails = tails.withColumn(name, expr)
     if last_by:
         last = F.struct(F.max_by(F.col(value), F.col(last_by)).alias("v"))
     else:
         last = F.max_by(F.struct(F.col(value).alias("v")), F.struct(*[F.col(c) for c in order_by]))
-    tails = tails.groupBy(*group).agg(last.alias("__last"))
-    across = Window.partitionBy(*partition_by).orderBy(
-        *[F.col(c).asc_nulls_first() for c in bucket_cols]
-    )
+    tails = staged.groupBy(*group).agg(last.alias("__last"))
+    across = Window.partitionBy(*series).orderBy(*bucket_order)
     carry = (
         tails.withColumn("__carry", F.lag(F.col("__last.v"), 1).over(across))
         .withColumn("__has_carry", F.lag(F.lit(True), 1).over(across).isNotNull())
         .drop("__last")
     )
 
-    joined = null_safe_join(staged, carry, group, "inner")
+    joined = rows.join(carry, on=group, how="inner")
     first = F.col("__pos") == 1
     return (
         joined.withColumn(previous, F.when(first, F.col("__carry")).otherwise(F.col("__prev_in")))
         .withColumn(has_previous, ~first | F.col("__has_carry"))
-        .drop("__pos", "__prev_in", "__carry", "__has_carry", *bucket_cols)
+        .drop("__pos", "__prev_in", "__carry", "__has_carry", *group)
     )

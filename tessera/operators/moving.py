@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import null_safe_join
+from tessera.operators.keys import encode_keys
 
 
 def moving_mean(
@@ -45,11 +45,16 @@ def moving_mean(
     if preceding < 1:
         raise ValueError("preceding must be at least 1")
     order_cols = [f"__o{i}" for i in range(len(order_by))]
-    bucket_cols = [f"__b{i}" for i in range(len(buckets))]
     staged = df
-    for name, expr in [*zip(order_cols, order_by), *zip(bucket_cols, buckets)]:
+    for name, expr in zip(order_cols, order_by):
         staged = staged.withColumn(name, expr)
-    group = [*partition_by, *bucket_cols]
+    # Group keys (series and bucket) as non-NULL (flag, value) pairs, so the join
+    # back below reuses the window's partitioning of the rows.
+    keyed = [(f"__p{i}", F.col(c)) for i, c in enumerate(partition_by)]
+    keyed += [(f"__b{i}", expr) for i, expr in enumerate(buckets)]
+    staged, group, key_order = encode_keys(staged, keyed)
+    series = group[: 2 * len(partition_by)]
+    bucket_order = key_order[len(series):]
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
     in_bucket = Window.partitionBy(*group).orderBy(*ordered)
     frame = in_bucket.rowsBetween(-preceding, Window.currentRow)
@@ -66,17 +71,15 @@ def moving_mean(
         .withColumn("__from_end", F.row_number().over(from_end))
         .where(F.col("__from_end") <= preceding)
     )
-    across = Window.partitionBy(*partition_by).orderBy(
-        *[F.col(c).asc_nulls_first() for c in bucket_cols], *ordered
-    )
+    across = Window.partitionBy(*series).orderBy(*bucket_order, *ordered)
     sliding = tails.withColumn(
         "__last_values", F.collect_list("__cell").over(across.rowsBetween(-(preceding - 1), 0))
     )
     ends = sliding.where(F.col("__from_end") == 1).select(*group, "__last_values")
-    by_bucket = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in bucket_cols])
+    by_bucket = Window.partitionBy(*series).orderBy(*bucket_order)
     carry = ends.withColumn("__carry", F.lag("__last_values", 1).over(by_bucket)).drop("__last_values")
 
-    joined = null_safe_join(rows, carry, group, "inner")
+    joined = rows.join(carry, on=group, how="inner")
     missing = F.greatest(F.lit(0), F.lit(preceding + 1) - F.col("__pos"))
     taken = F.when(
         (missing > 0) & F.col("__carry").isNotNull(),
@@ -89,5 +92,5 @@ def moving_mean(
     total = F.coalesce(F.col("__own_sum").cast("double"), F.lit(0.0)) + F.coalesce(carry_sum, F.lit(0.0))
     mean = F.when(total_n > 0, total / total_n.cast("double"))
     return joined.withColumn(out, mean).drop(
-        "__pos", "__own_sum", "__own_n", "__carry", *order_cols, *bucket_cols
+        "__pos", "__own_sum", "__own_n", "__carry", *order_cols, *group
     )
