@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.keys import encode_keys, null_safe_join
+
 
 def dense_top_n(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], n: int, rank_col: str
@@ -36,3 +38,56 @@ def top_n_values(df: DataFrame, value: str, n: int, rank_col: str) -> DataFrame:
         rank_col, F.row_number().over(Window.orderBy(F.col(value).desc()))
     )
     return df.join(F.broadcast(ranked), on=value, how="inner")
+
+
+def magnitude_buckets(value: Column) -> list[Column]:
+    """Buckets monotone in an integer value: (sign, octave, slice of 1/64 octave),
+    each negated for negative values so that ascending order of the triple is
+    ascending order of the value. NULL values give NULL buckets. A group's distinct
+    values spread over at most a few thousand buckets however many there are."""
+    sign = F.signum(value).cast("int")
+    size = F.abs(value.cast("double"))
+    octave = F.floor(F.log2(size + 1)).cast("int")
+    width = F.pow(F.lit(2.0), F.greatest(octave - 6, F.lit(0)))
+    piece = F.floor(size / width).cast("long")
+    return [sign, sign * octave, sign * piece]
+
+
+def dense_ranks(
+    df: DataFrame, partition_by: Sequence[str], value: str, ascending: str, descending: str,
+    buckets: Sequence[Column] | None = None,
+) -> DataFrame:
+    """Add the dense rank of ``value`` within ``partition_by`` counted from the lowest
+    (``ascending``) and from the highest (``descending``); NULL is the lowest value.
+
+    The ranks are computed on the distinct values only. With ``buckets`` (expressions
+    monotone in the value, e.g. ``magnitude_buckets``), each bucket's distinct
+    values are ranked in parallel and offset by the number of distinct values in
+    earlier buckets of the group, so a group holding a large share of the rows is
+    never ranked by one task. The ranks join back to the rows on (group, value).
+    """
+    values = df.select(*partition_by, value).distinct()
+    order = F.col(value).asc_nulls_first()
+    if not buckets:
+        group = Window.partitionBy(*partition_by)
+        ranked = values.withColumn(ascending, F.row_number().over(group.orderBy(order))).withColumn(
+            "__k", F.count(F.lit(1)).over(group)
+        )
+    else:
+        keyed = [(f"__vb{i}", expr) for i, expr in enumerate(buckets)]
+        staged, bucket_keys, bucket_order = encode_keys(values, keyed)
+        group = [*partition_by, *bucket_keys]
+        staged = staged.withColumn("__in_bucket", F.row_number().over(Window.partitionBy(*group).orderBy(order)))
+        sizes = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
+        series = Window.partitionBy(*partition_by).orderBy(*bucket_order)
+        offsets = sizes.select(
+            *group,
+            F.coalesce(F.sum("__n").over(series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            .alias("__offset"),
+            F.sum("__n").over(Window.partitionBy(*partition_by)).alias("__k"),
+        )
+        ranked = null_safe_join(staged, offsets, group, "inner").select(
+            *partition_by, value, (F.col("__offset") + F.col("__in_bucket")).alias(ascending), "__k"
+        )
+    ranked = ranked.withColumn(descending, F.col("__k") - F.col(ascending) + 1).drop("__k")
+    return null_safe_join(df, ranked, [*partition_by, value], "inner")

@@ -33,7 +33,7 @@ from tessera.functions.dates import month_index, month_start
 from tessera.functions.numeric import EXACT, exact, exact_sum, mean_half_up, ratio
 from tessera.operators.cumulative import running_total_by_value
 from tessera.operators.labels import explode_labels
-from tessera.operators.ranking import dense_top_n
+from tessera.operators.ranking import dense_ranks, dense_top_n, magnitude_buckets
 from tessera.operators.skew import salted_join as salted_equi_join
 from tessera.sources.csv import round_trip_csv
 from tessera.sources.scratch import new_folder
@@ -382,8 +382,9 @@ def seller_standings(sales: DataFrame, sellers: DataFrame, periods: tuple = ())
     ``periods`` are (name, Column) pairs that split the standings further, e.g. by
     year and quarter; they lead the output columns.
 
-    Plan: semi join to sellers, partial+final aggregate, one window shuffle over
-    the per-pair totals (one row per seller of a product), and a generator.
+    Plan: semi join to sellers, partial+final aggregate to per-pair totals, dense
+    ranks of each product's distinct totals computed per value bucket (so a product
+    sold by a large share of sellers is ranked in parallel), and a generator.
     """
     kept = sales.join(sellers.select("seller_id"), on="seller_id", how="left_semi")
     period_names = [name for name, _ in periods]
@@ -391,11 +392,9 @@ def seller_standings(sales: DataFrame, sellers: DataFrame, periods: tuple = ())
         kept = kept.withColumn(name, expr)
     keys = [*period_names, "product_id"]
     totals = kept.groupBy(*keys, "seller_id").agg(F.sum("num_pieces_sold").alias("__total"))
-    by_product = Window.partitionBy(*keys)
-    ranked = totals.withColumn(
-        "__d", F.dense_rank().over(by_product.orderBy(F.col("__total").desc_nulls_last()))
-    ).withColumn(
-        "__a", F.dense_rank().over(by_product.orderBy(F.col("__total").asc_nulls_first()))
+    ranked = dense_ranks(
+        totals, keys, "__total", ascending="__a", descending="__d",
+        buckets=magnitude_buckets(F.col("__total")),
     )
     d, a = F.col("__d"), F.col("__a")
     rules = [
@@ -426,9 +425,10 @@ def run_seller_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_standings_for_product(sales: DataFrame, sellers: DataFrame, product: int = 0) -> DataFrame:
-    """Standings of one product. The filter is on the window's partition key, so
-    Catalyst pushes it below the window and the aggregate into the Parquet scan."""
-    return seller_standings(sales, sellers).where(F.col("product_id") == F.lit(product))
+    """Standings of one product. A product's standings depend only on its own sales
+    rows, so the sales are filtered first and the filter reaches every Parquet scan
+    of the plan; NULL product ids never qualify."""
+    return seller_standings(sales.where(F.col("product_id") == F.lit(product)), sellers)
 
 
 SELLER_STANDINGS_FOR_PRODUCT_SQL = f"""

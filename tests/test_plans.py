@@ -22,7 +22,8 @@ def test_no_python_in_plans(spark, tables_dir):
 
 def test_product_filter_reaches_scan(spark, tables_dir):
     plan = _plan(sales.run_seller_standings_for_product(spark, tables_dir))
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(product_id,0\)", plan)
+    scans = [line for line in plan.splitlines() if "piece_sales" in line and "FileScan" in line]
+    assert scans and all(re.search(r"PushedFilters: \[[^\]]*EqualTo\(product_id,0\)", s) for s in scans)
     assert "bill_raw_text" not in plan
 
 

@@ -83,3 +83,20 @@ def test_salted_join_matches_plain_join(spark, keys, hot, buckets):
     plain = [tuple(r) for r in left.join(right, "k").select("k", "i", "j").collect()]
     salted = [tuple(r) for r in salted_join(left, right, "k", hot, buckets, salt_by=["i"]).select("k", "i", "j").collect()]
     assert Counter(salted) == Counter(plain)
+
+
+totals = st.lists(st.tuples(st.sampled_from([1, 2, None]), st.one_of(st.none(), st.integers(-3000, 3000))),
+                  min_size=1, max_size=50)
+
+
+@SLOW
+@given(points=totals)
+def test_bucketed_dense_ranks_match_window(spark, points):
+    from tessera.operators.ranking import dense_ranks, magnitude_buckets
+
+    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(points)], "g long, v long, i long")
+    got = dense_ranks(df, ["g"], "v", "a", "d", buckets=magnitude_buckets(F.col("v"))).select("i", "a", "d")
+    w = Window.partitionBy("g")
+    want = df.select("i", F.dense_rank().over(w.orderBy(F.col("v").asc_nulls_first())).alias("a"),
+                     F.dense_rank().over(w.orderBy(F.col("v").desc_nulls_last())).alias("d"))
+    assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
