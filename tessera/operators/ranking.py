@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import encode_keys, null_safe_join
+from tessera.operators.keys import encode_keys
 
 
 def dense_top_n(
@@ -60,34 +60,38 @@ def dense_ranks(
     """Add the dense rank of ``value`` within ``partition_by`` counted from the lowest
     (``ascending``) and from the highest (``descending``); NULL is the lowest value.
 
-    The ranks are computed on the distinct values only. With ``buckets`` (expressions
-    monotone in the value, e.g. ``magnitude_buckets``), each bucket's distinct
-    values are ranked in parallel and offset by the number of distinct values in
-    earlier buckets of the group, so a group holding a large share of the rows is
-    never ranked by one task. The ranks join back to the rows on (group, value).
+    With ``buckets`` (expressions monotone in the value, e.g. ``magnitude_buckets``),
+    rows are ranked within their (group, bucket) in parallel, and each bucket's rank
+    is offset by the number of distinct values in the group's earlier buckets (a
+    running sum over the small per-bucket table, joined back on the bucket keys), so
+    a group holding a large share of the rows is never ranked by one task.
     """
-    values = df.select(*partition_by, value).distinct()
     order = F.col(value).asc_nulls_first()
     if not buckets:
         group = Window.partitionBy(*partition_by)
-        ranked = values.withColumn(ascending, F.row_number().over(group.orderBy(order))).withColumn(
-            "__k", F.count(F.lit(1)).over(group)
+        return df.withColumn(ascending, F.dense_rank().over(group.orderBy(order))).withColumn(
+            descending, F.dense_rank().over(group.orderBy(F.col(value).desc_nulls_last()))
         )
-    else:
-        keyed = [(f"__vb{i}", expr) for i, expr in enumerate(buckets)]
-        staged, bucket_keys, bucket_order = encode_keys(values, keyed)
-        group = [*partition_by, *bucket_keys]
-        staged = staged.withColumn("__in_bucket", F.row_number().over(Window.partitionBy(*group).orderBy(order)))
-        sizes = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-        series = Window.partitionBy(*partition_by).orderBy(*bucket_order)
-        offsets = sizes.select(
-            *group,
-            F.coalesce(F.sum("__n").over(series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-            .alias("__offset"),
-            F.sum("__n").over(Window.partitionBy(*partition_by)).alias("__k"),
-        )
-        ranked = null_safe_join(staged, offsets, group, "inner").select(
-            *partition_by, value, (F.col("__offset") + F.col("__in_bucket")).alias(ascending), "__k"
-        )
-    ranked = ranked.withColumn(descending, F.col("__k") - F.col(ascending) + 1).drop("__k")
-    return null_safe_join(df, ranked, [*partition_by, value], "inner")
+    keyed = [(f"__vp{i}", F.col(c)) for i, c in enumerate(partition_by)]
+    keyed += [(f"__vb{i}", expr) for i, expr in enumerate(buckets)]
+    staged, group, key_order = encode_keys(df, keyed)
+    series = group[: 2 * len(partition_by)]
+    bucket_order = key_order[len(series):]
+    in_bucket = Window.partitionBy(*group)
+    ranked = staged.withColumn("__in_bucket", F.dense_rank().over(in_bucket.orderBy(order)))
+    # The bucket's distinct count is its highest rank; computed on the same
+    # partitioning, then reduced to one row per bucket without another shuffle.
+    sizes = ranked.select(*group, F.max("__in_bucket").over(in_bucket).alias("__n")).distinct()
+    earlier = Window.partitionBy(*series).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *group,
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
+        F.sum("__n").over(Window.partitionBy(*series)).alias("__k"),
+    )
+    joined = ranked.join(offsets, on=group, how="inner")
+    asc = F.col("__offset") + F.col("__in_bucket")
+    return (
+        joined.withColumn(ascending, asc.cast("int"))
+        .withColumn(descending, (F.col("__k") - asc + 1).cast("int"))
+        .drop("__in_bucket", "__offset", "__k", *group)
+    )
