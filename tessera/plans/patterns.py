@@ -50,10 +50,10 @@ def rises(
     """
     out = _with_previous(readings, date_col, id_col, value_col, id_range)
     if default is None:
-        baseline = F.when(F.col("__has_previous"), F.col("__previous"))
+        compared_with = F.when(F.col("__has_previous"), F.col("__previous"))
     else:
-        baseline = F.when(F.col("__has_previous"), F.col("__previous")).otherwise(F.lit(default))
-    return out.where(F.col(value_col) > baseline).select(*readings.columns)
+        compared_with = F.when(F.col("__has_previous"), F.col("__previous")).otherwise(F.lit(default))
+    return out.where(F.col(value_col) > compared_with).select(*readings.columns)
 
 
 RISES_SQL = """
