@@ -47,3 +47,19 @@ def test_strict_stream_fails_and_commits_nothing(spark, workdir):
         raised = True
     assert raised
     assert not os.path.exists(output) or read_error_output(spark, output).count() == 0
+
+
+def test_continuous_trigger_picks_up_new_files(spark, workdir):
+    from tessera.streaming.log_errors import start_error_stream
+
+    landing, output, checkpoint = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/cp"
+    _land(landing, "a.json", [json.dumps({"message": LINE.format(s=i, d=7)}) for i in range(2)])
+    query = start_error_stream(spark, landing, output, checkpoint, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert read_error_output(spark, output).count() == 2
+        _land(landing, "b.json", [json.dumps({"message": LINE.format(s=9, d=8)})])
+        query.processAllAvailable()
+        assert sorted(r.cpe_id for r in read_error_output(spark, output).collect()) == ["BOX-7", "BOX-7", "BOX-8"]
+    finally:
+        query.stop()
