@@ -164,19 +164,29 @@ def top_error_devices(errors: DataFrame, n: int = 10) -> DataFrame:
 LATE_AFTER_SECONDS = 24 * 3600
 
 
+def _utc_micros(moment: Column) -> Column:
+    """Microseconds since the epoch of a zone-less date-time read as UTC."""
+    seconds = F.date_part(F.lit("SECOND"), moment)
+    return F.unix_micros(F.make_timestamp(
+        F.year(moment), F.month(moment), F.dayofmonth(moment), F.hour(moment), F.minute(moment),
+        seconds, F.lit("UTC"),
+    ))
+
+
 def late_arrivals(lines: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per arrival day (UTC): lines with a readable time, how many arrived more than
     ``late_after_seconds`` after that time, and the largest delay in seconds.
 
-    The line's own time has no zone; it is read as UTC, like the arrival time.
-    Requires a UTC session time zone.
+    The line's own time has no zone and is read as UTC, like the arrival instant;
+    both are turned into epoch microseconds directly, so the session time zone
+    does not matter.
     """
     tokens = whitespace_tokens(F.col("message"))
     moment = local_datetime(F.concat(token(tokens, 1), F.lit(" "), token(tokens, 2)))
+    arrived = F.unix_micros(F.col("arrived_at"))
     staged = lines.select(
-        F.to_date("arrived_at").alias("arrival_day"),
-        ((F.unix_micros(F.col("arrived_at")) - F.unix_micros(moment.cast("timestamp"))) / F.lit(1e6))
-        .alias("__delay"),
+        F.date_from_unix_date(F.floor(arrived / F.lit(86_400_000_000)).cast("int")).alias("arrival_day"),
+        ((arrived - _utc_micros(moment)) / F.lit(1e6)).alias("__delay"),
     ).where(F.col("__delay").isNotNull())
     return staged.groupBy("arrival_day").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -190,9 +200,15 @@ SESSION_GAP_SECONDS = 3600
 
 
 def _report_seconds(timestamp: Column) -> Column:
-    """Seconds since the epoch of a formatted report time (hundredths kept)."""
-    whole = F.unix_timestamp(F.substring(timestamp, 1, 19), "yyyy-MM-dd'T'HH:mm:ss")
-    return whole + F.substring(timestamp, 21, 2).cast("int") / F.lit(100.0)
+    """Seconds since the epoch of a formatted report time read as UTC (hundredths
+    kept). Plain arithmetic on the text's fields, so no session time zone or
+    daylight-saving shift enters the gaps."""
+    def part(start: int, length: int) -> Column:
+        return F.substring(timestamp, start, length).cast("int")
+
+    day = F.unix_date(F.to_date(F.substring(timestamp, 1, 10)))
+    clock = part(12, 2) * 3600 + part(15, 2) * 60 + part(18, 2)
+    return day.cast("double") * 86400 + clock + part(21, 2) / F.lit(100.0)
 
 
 def device_error_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -113,3 +113,17 @@ def test_sessions_cross_midnight_and_split_on_gaps(spark):
         ("BOX-2", "2019-08-28T00:00:00.00Z", "2019-08-28T00:00:00.00Z", 1),
         ("BOX-2", "2019-08-28T01:00:00.00Z", "2019-08-28T01:00:00.00Z", 1),
     ]
+
+
+def test_time_results_do_not_depend_on_session_zone(spark, tables_dir):
+    utc = {n: sorted(map(tuple, f(spark, tables_dir).collect()), key=repr)
+           for n, f in [("late", logs.run_log_late_arrivals), ("sessions", logs.run_device_error_sessions),
+                        ("errors", logs.run_log_errors)]}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for n, f in [("late", logs.run_log_late_arrivals), ("sessions", logs.run_device_error_sessions),
+                     ("errors", logs.run_log_errors)]:
+            assert sorted(map(tuple, f(spark, tables_dir).collect()), key=repr) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
