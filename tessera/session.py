@@ -1,9 +1,11 @@
 """Session settings the jobs are tuned for.
 
 The jobs never change session options themselves; callers build the session. The
-settings below are the ones the jobs assume: UTC session time (log timestamps are
-formatted without a zone shift), adaptive execution (runtime broadcast choice,
-partition coalescing and skew-join splitting) and no web UI.
+settings below are the ones the jobs are tuned for: adaptive execution (runtime
+broadcast choice, partition coalescing and skew-join splitting), no web UI, and a
+UTC session time zone. Results do not depend on the session time zone (log times
+are handled as zone-less date-times and epoch arithmetic); UTC only keeps shown
+instants such as arrival times unshifted.
 """
 
 from __future__ import annotations
