@@ -20,6 +20,7 @@ from tessera.functions.dates import iso_date, local_datetime
 from tessera.functions.text import token, whitespace_tokens
 from tessera.operators.lag import lag_across_buckets
 from tessera.operators.ranking import top_n_values
+from tessera.sources.files import read_json, write_json
 from tessera.sources.scratch import new_folder
 from tessera.sources.tables import read_table
 
@@ -254,12 +255,12 @@ def device_error_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECON
 
 def append_error_json(errors: DataFrame, folder: str) -> None:
     """Append error records as JSON-lines files; files already there are not touched."""
-    errors.write.mode("append").option("ignoreNullFields", "false").json(folder)
+    write_json(errors, folder, mode="append")
 
 
 def read_error_json(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of error-record JSON lines with the declared output schema."""
-    return spark.read.schema(ERROR_SCHEMA).json(folder)
+    return read_json(spark, folder, ERROR_SCHEMA)
 
 
 # ------------------------------------------------------------------- table bindings
