@@ -176,6 +176,35 @@ def product_changes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def price_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Per version after the oldest retained one, each (product, price) whose number
+    of copies changed: copies_before (previous version) and copies_after.
+
+    Net changes per (version, product, price) come from the change rows; a running
+    sum over the versions of each (product, price), a handful of rows each, gives
+    the copies after every change.
+    """
+    lo, _ = versioned.version_range(spark, path)
+    rows = versioned.changes(spark, path)
+    sign = F.when(F.col(versioned.OP) == versioned.INSERT, F.lit(1)).otherwise(F.lit(-1))
+    net = rows.groupBy(F.col(versioned.VERSION).alias("version"), "product_id", "price").agg(
+        F.sum(sign).alias("__net")
+    ).where(F.col("__net") != 0)
+    running = Window.partitionBy("product_id", "price").orderBy("version").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    copies = net.withColumn("copies_after", F.sum("__net").over(running))
+    return copies.where(F.col("version") > lo).select(
+        "version", "product_id", "price",
+        (F.col("copies_after") - F.col("__net")).cast("bigint").alias("copies_before"),
+        F.col("copies_after").cast("bigint").alias("copies_after"),
+    )
+
+
+def run_catalog_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_changes(spark, _built(spark, tables_dir))
+
+
 def run_catalog_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_changes(spark, _built(spark, tables_dir))
 
@@ -309,3 +338,18 @@ ev AS (
 SELECT v.version, ev.product_id, SUM(added)::BIGINT AS rows_added, SUM(removed)::BIGINT AS rows_removed
 FROM ev JOIN ver v USING (batch) GROUP BY v.version, ev.product_id
 """
+
+CATALOG_PRICE_CHANGES_SQL = f"""
+WITH {_LIVES_SQL},
+c AS (SELECT version, product_id, price, COUNT(*) AS n FROM snap GROUP BY ALL),
+prev AS (SELECT version + 1 AS version, product_id, price, n FROM c)
+SELECT COALESCE(c.version, prev.version) AS version,
+       COALESCE(c.product_id, prev.product_id) AS product_id,
+       COALESCE(c.price, prev.price) AS price,
+       COALESCE(prev.n, 0)::BIGINT AS copies_before, COALESCE(c.n, 0)::BIGINT AS copies_after
+FROM c FULL OUTER JOIN prev
+  ON c.version = prev.version AND c.product_id IS NOT DISTINCT FROM prev.product_id
+ AND c.price IS NOT DISTINCT FROM prev.price
+WHERE COALESCE(c.version, prev.version) BETWEEN 1 AND (SELECT MAX(version) FROM ver)
+  AND COALESCE(prev.n, 0) <> COALESCE(c.n, 0)
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("catalog_changes_between", catalog.run_catalog_changes_between, catalog.CATALOG_CHANGES_BETWEEN_SQL),
     ("products_bronze_job", catalog.run_products_bronze_job, catalog.PRODUCTS_BRONZE_JOB_SQL),
     ("catalog_product_changes", catalog.run_catalog_product_changes, catalog.CATALOG_PRODUCT_CHANGES_SQL),
+    ("catalog_price_changes", catalog.run_catalog_price_changes, catalog.CATALOG_PRICE_CHANGES_SQL),
 ]
 
 
@@ -114,3 +115,5 @@ def test_batches_with_noop_delete_and_mixed(spark, workdir):
     assert hist == {0: (0, "load", 3), 1: (2, "mixed", 3), 2: (3, "append", 1), 3: (4, "delete", 2)}
     assert_rows_match(_snap(spark, path, 1), [(2, "b", 2), (1, "a2", 5)])
     assert_rows_match(_snap(spark, path), [(1, "a2", 5)])
+    changes = [tuple(r) for r in catalog.price_changes(spark, path).collect()]
+    assert_rows_match(changes, [(1, 1, 1, 2, 0), (1, 1, 5, 0, 1), (2, 2, 2, 1, 2), (3, 2, 2, 2, 0)])
