@@ -204,3 +204,16 @@ def test_seller_target_streaks(spark):
     d = dt.date
     assert got == {1: (7, 5, d(2020, 1, 1), d(2020, 1, 5)), 2: (0, 0, None, None),
                    3: (0, 0, None, None), 4: (0, 0, None, None)}
+
+
+def test_hot_keys_found_and_bounded(spark, tables_dir):
+    from tessera.operators.skew import hot_keys
+    from tessera.sources.tables import read_table
+
+    keys = [1] * 500 + [2] * 120 + list(range(100, 480)) + [None] * 300
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    assert hot_keys(df, "k", 0.1) == [1]
+    assert hot_keys(df, "k", 0.09) == [1, 2]
+    assert hot_keys(spark.createDataFrame([], "k long"), "k", 0.5) == []
+    sales_rows = read_table(spark, tables_dir, "piece_sales")
+    assert 0 in hot_keys(sales_rows, "product_id", 0.05)
