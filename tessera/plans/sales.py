@@ -582,7 +582,9 @@ def _quarter_pivot(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Sum of pieces per key and year, pivoted on the four calendar quarters.
 
     The pivot values are given, so no job runs to discover them and all four
-    columns exist whatever quarters occur; an empty quarter is NULL.
+    columns exist whatever quarters occur; an empty quarter is NULL. Spark plans
+    a pivot as two aggregates (by quarter, then pivoted), so it suits few keys,
+    such as years.
     """
     dated = sales.where(F.col("date").isNotNull()).withColumn("year", F.year("date")).withColumn(
         "__quarter", F.quarter("date")
@@ -612,18 +614,27 @@ def run_quarterly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarterly_sales(read_table(spark, tables_dir, "piece_sales"))
 
 
+def _quarter_sums(sales: DataFrame, keys: list[str], fill: bool) -> DataFrame:
+    """Sum of pieces per key and year with one conditional sum per quarter: a single
+    partial+final aggregate (one shuffle). With ``fill``, an empty quarter is 0."""
+    dated = sales.where(F.col("date").isNotNull())
+    quarter = F.quarter("date")
+    sums = []
+    for q, name in zip(QUARTERS, QUARTER_COLUMNS):
+        if fill:
+            total = F.coalesce(
+                F.sum(F.when(quarter == q, F.col("num_pieces_sold")).otherwise(F.lit(0))), F.lit(0)
+            )
+        else:
+            total = F.sum(F.when(quarter == q, F.col("num_pieces_sold")))
+        sums.append(total.cast("bigint").alias(name))
+    return dated.groupBy(*keys, F.year("date").alias("year")).agg(*sums)
+
+
 def quarterly_sales_filled(sales: DataFrame) -> DataFrame:
     """Pieces per year, one column per quarter, 0 for a quarter without sales
     (conditional sums with a 0 default, coalesced for quarters of only NULL counts)."""
-    dated = sales.where(F.col("date").isNotNull())
-    quarter = F.quarter("date")
-    sums = [
-        F.coalesce(
-            F.sum(F.when(quarter == q, F.col("num_pieces_sold")).otherwise(F.lit(0))), F.lit(0)
-        ).cast("bigint").alias(name)
-        for q, name in zip(QUARTERS, QUARTER_COLUMNS)
-    ]
-    return dated.groupBy(F.year("date").alias("year")).agg(*sums)
+    return _quarter_sums(sales, [], fill=True)
 
 
 QUARTERLY_SALES_FILLED_SQL = """
@@ -641,8 +652,12 @@ def run_quarterly_sales_filled(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def quarterly_sales_by_product(sales: DataFrame) -> DataFrame:
-    """Pieces per product and year, one column per quarter (NULL when empty)."""
-    return _quarter_pivot(sales, ["product_id"])
+    """Pieces per product and year, one column per quarter (NULL when empty).
+
+    Conditional sums rather than a pivot: one aggregate and one shuffle, where the
+    pivot first groups by quarter too and then shuffles again by product and year.
+    """
+    return _quarter_sums(sales, ["product_id"], fill=False)
 
 
 QUARTERLY_SALES_BY_PRODUCT_SQL = """
