@@ -205,6 +205,31 @@ def run_catalog_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     return price_changes(spark, _built(spark, tables_dir))
 
 
+def name_changes(spark: SparkSession, path: str, from_version: int = 0, to_version: int | None = None) -> DataFrame:
+    """Products present in both versions whose names differ: one row per (product,
+    name) found in only one of the two, with in_before and in_after. NULL names
+    compare equal. Both snapshots feed one aggregate per (product, name), tagged
+    by side, so no join of the snapshots is needed."""
+    before = versioned.snapshot(spark, path, from_version).select("product_id", "product_name").withColumn(
+        "__side", F.lit(0)
+    )
+    after = versioned.snapshot(spark, path, to_version).select("product_id", "product_name").withColumn(
+        "__side", F.lit(1)
+    )
+    both = before.unionByName(after)
+    names = both.groupBy("product_id", "product_name").agg(
+        F.max(F.col("__side") == 0).alias("in_before"), F.max(F.col("__side") == 1).alias("in_after")
+    )
+    kept = both.groupBy("product_id").agg(F.count_distinct("__side").alias("__sides")).where(
+        F.col("__sides") == 2
+    ).select("product_id")
+    return names.where(F.col("in_before") != F.col("in_after")).join(kept, "product_id", "left_semi")
+
+
+def run_catalog_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return name_changes(spark, _built(spark, tables_dir))
+
+
 def run_catalog_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_changes(spark, _built(spark, tables_dir))
 
@@ -353,3 +378,18 @@ FROM c FULL OUTER JOIN prev
 WHERE COALESCE(c.version, prev.version) BETWEEN 1 AND (SELECT MAX(version) FROM ver)
   AND COALESCE(prev.n, 0) <> COALESCE(c.n, 0)
 """
+
+CATALOG_NAME_CHANGES_SQL = f"""
+WITH {_LIVES_SQL},
+b AS (SELECT DISTINCT product_id, product_name FROM snap WHERE version = 0),
+a AS (SELECT DISTINCT product_id, product_name FROM snap WHERE version = (SELECT MAX(version) FROM ver)),
+d AS (
+  SELECT COALESCE(b.product_id, a.product_id) AS product_id,
+         COALESCE(b.product_name, a.product_name) AS product_name,
+         b.product_id IS NOT NULL AS in_before, a.product_id IS NOT NULL AS in_after
+  FROM b FULL OUTER JOIN a
+    ON b.product_id = a.product_id AND b.product_name IS NOT DISTINCT FROM a.product_name)
+SELECT * FROM d
+WHERE in_before <> in_after
+  AND product_id IN (SELECT product_id FROM b) AND product_id IN (SELECT product_id FROM a)
+"""

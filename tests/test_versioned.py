@@ -20,6 +20,7 @@ CASES = [
     ("products_bronze_job", catalog.run_products_bronze_job, catalog.PRODUCTS_BRONZE_JOB_SQL),
     ("catalog_product_changes", catalog.run_catalog_product_changes, catalog.CATALOG_PRODUCT_CHANGES_SQL),
     ("catalog_price_changes", catalog.run_catalog_price_changes, catalog.CATALOG_PRICE_CHANGES_SQL),
+    ("catalog_name_changes", catalog.run_catalog_name_changes, catalog.CATALOG_NAME_CHANGES_SQL),
 ]
 
 
@@ -117,5 +118,7 @@ def test_batches_with_noop_delete_and_mixed(spark, workdir):
     assert_rows_match(_snap(spark, path), [(1, "a2", 5)])
     changes = [tuple(r) for r in catalog.price_changes(spark, path).collect()]
     assert_rows_match(changes, [(1, 1, 1, 2, 0), (1, 1, 5, 0, 1), (2, 2, 2, 1, 2), (3, 2, 2, 2, 0)])
+    renamed = sorted(tuple(r) for r in catalog.name_changes(spark, path).collect())
+    assert renamed == [(1, "a", True, False), (1, "a2", False, True)]
     per_product = [tuple(r) for r in catalog.product_changes(spark, path).collect()]
     assert_rows_match(per_product, [(0, 1, 2, 0), (0, 2, 1, 0), (1, 1, 1, 2), (2, 2, 1, 0), (3, 2, 0, 2)])
