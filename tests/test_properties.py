@@ -14,8 +14,10 @@ from tessera.operators.skew import salted_join
 from tessera.sources import versioned
 from tests.conftest import assert_rows_match
 
-SLOW = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck),
-                phases=(Phase.explicit, Phase.reuse, Phase.generate))
+# Few examples (each runs Spark jobs), drawn the same way on every run so the suite
+# is reproducible; no example database is written.
+SLOW = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck),
+                phases=(Phase.explicit, Phase.generate), derandomize=True, database=None)
 SCHEMA = "product_id long, product_name string, price int"
 
 rows = st.tuples(st.sampled_from([1, 2, 3, None]), st.sampled_from(["a", "b", None]), st.sampled_from([1, 5, None]))
