@@ -34,6 +34,7 @@ from tessera.functions.numeric import EXACT, exact, exact_sum, mean_half_up, rat
 from tessera.operators.cumulative import running_total_by_value
 from tessera.operators.labels import explode_labels
 from tessera.operators.ranking import dense_ranks, dense_top_n, magnitude_buckets
+from tessera.operators.skew import hot_keys as find_hot_keys
 from tessera.operators.skew import salted_join as salted_equi_join
 from tessera.sources.csv import round_trip_csv
 from tessera.sources.scratch import new_folder
@@ -786,13 +787,17 @@ SALTED_JOIN_COLUMNS = [
 
 
 def salted_sales_products(
-    sales: DataFrame, products: DataFrame, hot_keys=(0,), buckets: int = 10
+    sales: DataFrame, products: DataFrame, hot_keys=(0,), buckets: int = 10,
+    hot_share: float = 0.05,
 ) -> DataFrame:
     """Sales rows joined to products on product_id with the hot products salted.
 
-    The salt is a hash of the row's identifying columns, so a retried task
-    assigns the same salts.
+    ``hot_keys=None`` finds them: products on at least ``hot_share`` of the sales
+    rows (a list of at most ``1 / hot_share`` ids). The salt is a hash of the row's
+    identifying columns, so a retried task assigns the same salts.
     """
+    if hot_keys is None:
+        hot_keys = find_hot_keys(sales, "product_id", hot_share)
     joined = salted_equi_join(
         sales.drop("bill_raw_text"), products, on="product_id", hot_keys=list(hot_keys),
         buckets=buckets, salt_by=["order_id", "seller_id", "date", "num_pieces_sold"],

@@ -217,3 +217,12 @@ def test_hot_keys_found_and_bounded(spark, tables_dir):
     assert hot_keys(spark.createDataFrame([], "k long"), "k", 0.5) == []
     sales_rows = read_table(spark, tables_dir, "piece_sales")
     assert 0 in hot_keys(sales_rows, "product_id", 0.05)
+
+
+def test_salted_join_with_detected_hot_keys(spark, tables_dir):
+    from tessera.sources.tables import read_table
+
+    s, p = read_table(spark, tables_dir, "piece_sales"), read_table(spark, tables_dir, "products")
+    detected = sales.salted_sales_products(s, p, hot_keys=None)
+    plain = s.join(p, "product_id").select(*sales.SALTED_JOIN_COLUMNS)
+    assert_rows_match([tuple(r) for r in detected.collect()], [tuple(r) for r in plain.collect()])
