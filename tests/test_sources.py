@@ -32,3 +32,17 @@ def test_inferred_types(spark, workdir):
     types = {f.name: f.dataType for f in inferred.schema.fields}
     assert types["id"] == T.IntegerType() and types["day"] == T.DateType() and types["text"] == T.StringType()
     assert inferred.count() == 2
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    import os
+
+    from tessera.sources.scratch import new_folder, path_exists, shared_root
+
+    root = shared_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == configured.rstrip("/")
+    first, second = new_folder(spark, "probe"), new_folder(spark, "probe")
+    assert first != second and first.startswith(root) and not path_exists(spark, first)
+    os.makedirs(first.replace("file:", ""), exist_ok=True)
+    assert path_exists(spark, first)
