@@ -46,3 +46,14 @@ def test_no_single_partition_window_over_rows(spark, tables_dir):
             below = plan[match.end():].split("Exchange", 1)[0]
             # A single-partition exchange may only gather per-bucket aggregates.
             assert "Aggregate" in below, (run.__name__, below[:300])
+
+
+def test_salted_join_shuffles_on_key_and_salt(spark, tables_dir):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(sales.run_salted_join(spark, tables_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert re.search(r"SortMergeJoin \[product_id#\d+L, __salt#\d+\]", plan), plan[:2000]
+    assert re.search(r"Exchange hashpartitioning\(product_id#\d+L, __salt#\d+", plan)
