@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.tables import read_documents
+from tessera.llm.text import byte_letters
 
 #: Pieces that a worker remembers before it starts anew.
 REMEMBERED = 400_000
@@ -67,11 +68,7 @@ class Encoder(dict):
             spec = json.load(file)
         if spec["model"]["type"] != "BPE" or (spec["decoder"] or {}).get("type") != "ByteLevel":
             raise ValueError("a byte-level BPE vocabulary is needed")
-        # Byte-level vocabularies write printable bytes as themselves and the rest, in
-        # order, as characters from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in plain]
-        self.letters = {**{b: chr(b) for b in plain}, **{b: chr(256 + i) for i, b in enumerate(others)}}
+        self.letters = byte_letters()
         bytes_of = {c: b for b, c in self.letters.items()}
         vocabulary = spec["model"]["vocab"]
         self.inside = {token[i : i + 2] for token in vocabulary for i in range(len(token) - 1)}

@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import functools
 import os
+import sys
+import unicodedata
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.tables import read_documents, stored
+from tessera.llm.text import byte_letters
 
 #: Chunks of text that a Python worker remembers the ids of before it starts anew.
 REMEMBERED = 400_000
@@ -38,17 +42,34 @@ class Ids(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Words skip the normaliser and the splitter, which must be those of such vocabularies.
         if self.tokenizer.encode("a b", add_special_tokens=False).ids != self.tokenizer.encode("a \n b", add_special_tokens=False).ids:
             raise ValueError("the vocabulary must drop white space")
 
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        text = chunk.decode()
+        word = text.rstrip(".,")
+        simple = word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in word)
+        if simple and word != text:  # a word and the marks after it are apart
+            ids = self[word.encode()] + self[text[len(word) :].encode()]
+        elif simple:
+            ids = _packed([token.id for token in self.model.tokenize("".join([self.letters[b] for b in word.lower().encode()]))])
+        else:
+            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[chunk] = ids
+        return ids
+
     def of(self, text: bytes) -> bytes:
-        chunks = text.split()
         if len(self) > REMEMBERED:
             self.clear()
-        if new := [chunk for chunk in set(chunks) if chunk not in self]:
-            found = self.tokenizer.encode_batch_fast([chunk.decode() for chunk in new], add_special_tokens=False)
-            self.update((chunk, np.array(x.ids, "<u4").tobytes()) for chunk, x in zip(new, found))
-        return b"".join(map(self.__getitem__, chunks))
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
 
 
 @functools.cache
