@@ -52,7 +52,7 @@ class Ids(dict):
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode()
         word = text.rstrip(".,")
-        simple = word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in word)
+        simple = word.isalpha() and word.lower().isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word) and "Σ" not in word)
         if simple and word != text:  # a word and the marks after it are apart
             ids = self[word.encode()] + self[text[len(word) :].encode()]
         elif simple:
