@@ -27,3 +27,10 @@ def row_id(documents: DataFrame, id_column: str = "doc_id", text_column: str = "
     A struct compares equal when both fields do, NULLs included, so rows with a NULL
     id and rows that repeat an id with another text stay apart."""
     return F.struct(documents[id_column].alias("id"), F.xxhash64(documents[text_column]).alias("text"))
+
+
+def with_text(documents: DataFrame, changed: DataFrame) -> DataFrame:
+    """The columns of ``documents`` from ``changed`` (doc, text): its rows as structs and
+    their new texts. A column n_chars follows the text."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(documents.dtypes).get("n_chars", "long"))}
+    return changed.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in documents.columns])
