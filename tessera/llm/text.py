@@ -18,7 +18,7 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 BLOCK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240229)
-_BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
 
 
@@ -84,7 +84,7 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
 
     def hashes(self) -> np.ndarray:
-        return hashes_of_ranges(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return hashes_of_ranges(BYTE_VALUES[self.data], self.starts, self.ends)
 
     def texts(self) -> np.ndarray:
         """For each word, the number of its text."""
