@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read_documents
+from tessera.llm.tables import apart, read_documents, together
 
 UNKNOWN = "und"
 #: Trigrams are counted in so many cells.
@@ -102,8 +102,8 @@ def mixture(text: str, languages: list[str], chances: np.ndarray, logs: np.ndarr
     return {languages[i]: float(share) for i, share in sorted(zip(chosen, mix), key=lambda pair: -pair[1])}
 
 
-def identify(documents: DataFrame, examples: DataFrame, text_column: str = "text") -> DataFrame:
-    """The columns of ``documents`` as a struct ``doc``, then lang_pred (the language with
+def identify(documents: DataFrame, examples: DataFrame, text_column: str = "text", keep_text: bool = False) -> DataFrame:
+    """The other columns of ``documents`` as a struct ``doc``, with ``keep_text`` the text, then lang_pred (the language with
     the largest share), score (that share) and languages (all that were found).
 
     ``examples`` has text and lang. A text that is NULL or has no letter is ``und`` with
@@ -118,12 +118,13 @@ def identify(documents: DataFrame, examples: DataFrame, text_column: str = "text
                 found += [mixture(text or "", languages, chances, logs) for text in batch.column(1).slice(at, 256).to_pylist()]
             best = [next(iter(mix.items()), (UNKNOWN, 0.0)) for mix in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([lang for lang, _ in best], pa.string()), pa.array([min(1.0, share) for _, share in best], pa.float64()), pa.array([list(mix) for mix in found], pa.list_(pa.string()))],
-                ["doc", "lang_pred", "score", "languages"],
+                [*batch.columns[: 1 + keep_text], pa.array([lang for lang, _ in best], pa.string()), pa.array([min(1.0, share) for _, share in best], pa.float64()), pa.array([list(mix) for mix in found], pa.list_(pa.string()))],
+                [*["doc", "text"][: 1 + keep_text], "lang_pred", "score", "languages"],
             )
 
-    rows = documents.select(F.struct(*[documents[name] for name in documents.columns]).alias("doc"), documents[text_column].cast("string").alias("text"))
-    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double, languages array<string>")
+    rows = documents.select(apart(documents, text_column).alias("doc"), documents[text_column].cast("string").alias("text"))
+    text = "text string, " if keep_text else ""
+    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, {text}lang_pred string, score double, languages array<string>")
 
 
 def held_out(documents: DataFrame):
@@ -141,5 +142,5 @@ def run_identify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that is known."""
-    found = identify(docs, docs.filter(~held_out(docs)))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*[F.col("doc")[name].alias(name) for name in docs.columns])
+    found = identify(docs, docs.filter(~held_out(docs)), keep_text=True)
+    return together(docs, found.filter(F.col("lang_pred") != UNKNOWN))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read_documents, row_id, stored, with_text
+from tessera.llm.tables import apart, read_documents, row_id, stored, together
 
 
 def _groups(runs: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def repeated_runs(lines: DataFrame, least: int) -> DataFrame:
 
 
 def _cleaned(documents: DataFrame, least: int, id_column: str, text_column: str) -> DataFrame:
-    """(doc, text, n_lines, n_removed): every input row as a struct, with its new text."""
-    keyed = documents.select(row_id(documents, id_column, text_column).alias("row"), F.struct(*[documents[name] for name in documents.columns]).alias("doc"))
-    text = F.col("doc")[text_column]
+    """(doc, text, n_lines, n_removed): every input row with its new text."""
+    keyed = documents.select(row_id(documents, id_column, text_column).alias("row"), apart(documents, text_column).alias("doc"), documents[text_column].alias("text"))
+    text = F.col("text")
     lines = keyed.select("row", F.posexplode_outer(F.split(text, "\n")).alias("at", "line")).filter("line IS NOT NULL")
     gaps = repeated_runs(lines, least).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
     joined = keyed.join(gaps, "row", "left").withColumn("lines", F.split(text, "\n"))
@@ -86,4 +86,4 @@ def run_remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without repeated lines; those that had nothing else go."""
     found = _cleaned(docs, 40, "doc_id", "text").filter("n_removed = 0 OR trim(text) <> ''")
-    return with_text(docs, found)
+    return together(docs, found)

@@ -205,3 +205,8 @@ def run_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 2048 tokens."""
     packed = pack(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=False)
     return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents' tokens, each piece with its place in a training sequence."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

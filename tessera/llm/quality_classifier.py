@@ -49,11 +49,13 @@ def votes() -> dict[str, Column]:
     few = F.col("n_words") < 20
     return {
         "marks": vote(per("n_symbols", "n_words"), 0.05, 0.3),
+        "marks_by_letters": vote(per("n_symbols", "word_chars"), 0.01, 0.05),
         "capitals": vote(per("n_capitals", "word_chars"), 0.15, 0.4),
         "repeated": F.when(~few, vote(per("n_repeat_words", "n_words"), 0.2, 0.5)),
+        "repeated_much": F.when(~few, vote(per("n_repeat_words", "n_words"), 0.1, 0.3)),
         "sentences": F.when(~few, F.when(per("n_stops", "n_words") >= 0.02, 1).otherwise(0)),
         "words": F.when(~few, F.when(per("n_common", "n_words") >= 0.1, 1).when(per("n_common", "n_words") < 0.03, 0)),
-        "hostile": F.when(F.col("n_hostile") > 0, 0).otherwise(1),
+        "hostile": F.when(F.col("n_hostile") == 0, 1).when(2000 * F.col("n_hostile") >= F.col("n_words"), 0),
         "hostile_density": F.when(1000 * F.col("n_hostile") >= F.col("n_words"), 0).when(F.col("n_hostile") == 0, 1),
     }
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.tables import read_documents, row_id, stored
+from tessera.llm.tables import apart, read_documents, row_id, stored, together
 
 BITS = 64
 #: Fingerprints of one part that are compared in one group; larger groups are split.
@@ -190,22 +190,29 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 def near_duplicates(documents: DataFrame, width: int = 3, distance: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``distance`` bits.
 
-    Returns one row per input row: row (what tells rows apart), id, fingerprint and
-    component_id, the least id of its group. Texts without words share fingerprint 0.
+    Returns one row per input row: row (what tells rows apart), id, fingerprint, group (a
+    number) and component_id, the least id of the group. Texts without words share fingerprint 0.
     Repeated rows are in one group; a group whose ids are all NULL has a NULL
     component_id. Other columns are ignored."""
     rows = documents.select(row_id(documents, id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     prints = stored(fingerprints(rows, width), "fingerprints").withColumn("id", F.col("row.id"))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
     roots = components(links(distinct, distance))
-    linked = roots.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
-    least = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    groups = linked.join(least, "root").select("fingerprint", "component_id")
-    groups = distinct.join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "least_id").alias("component_id"))
-    return prints.join(groups, "fingerprint")
+    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = linked.withColumn("group", F.coalesce("root", "fingerprint"))
+    least = linked.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    return prints.join(linked.join(least, "group").select("fingerprint", "group", "component_id"), "fingerprint")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and group, at 3-word shingles and up to 3 bits."""
     found = near_duplicates(read_documents(spark, tables_dir))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of every group of near duplicates, the document with the least id."""
+    found = near_duplicates(docs)
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "row"))["row"].alias("row")).select("row")
+    rows = docs.select(row_id(docs).alias("row"), apart(docs).alias("doc"), "text")
+    return together(docs, rows.join(first, "row", "left_semi").dropDuplicates(["row"]))

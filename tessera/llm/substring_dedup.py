@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read_documents, stored
+from tessera.llm.tables import apart, read_documents, stored, together
 from tessera.llm.text import Words, blocks, hashes_of_ranges
 
 
@@ -80,13 +80,20 @@ def remove_repeats(documents: DataFrame, width: int = 35, id_column: str = "doc_
 
     Words are runs of non-space characters. All copies go, the first one included, and
     windows are judged on the texts as given. Returns one row per input row: id, n_words,
-    n_removed and ``text``, the words that stay, joined by one space. With ``finish``,
-    ``text`` is what that function makes of it, as lower-case hexadecimal digits. A NULL
+    n_removed and ``text``, without the removed words and the space after them. With
+    ``finish``, ``text`` is what that function makes of the words that stay, joined by one
+    space, as lower-case hexadecimal digits. A NULL
     text has no words. A repeated row counts as another text, so both lose what they
     share. Other columns are ignored."""
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    found = _cleaned(documents.select(id_column, text_column), width, id_column, text_column, finish)
+    return found.select(F.col("doc")[id_column].alias("id"), "n_words", "n_removed", "text")
+
+
+def _cleaned(documents: DataFrame, width: int, id_column: str, text_column: str, finish: Callable[[bytes], bytes] | None = None) -> DataFrame:
+    """(doc, n_words, n_removed, text): every input row with its new text."""
     # Texts whose keys happen to be equal only share their lists of repeated windows.
-    rows = rows.select(F.coalesce(F.col("id").try_cast("long"), F.xxhash64("id")).alias("key"), "id", "text")
+    key = F.coalesce(documents[id_column].try_cast("long"), F.xxhash64(documents[id_column]))
+    rows = documents.select(key.alias("key"), apart(documents, text_column).alias("doc"), documents[text_column].cast("string").alias("text"))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,20 +128,28 @@ def remove_repeats(documents: DataFrame, width: int = 35, id_column: str = "doc_
                 gone = np.cumsum(gone)[:-1] > 0
                 total = np.concatenate(([0], np.cumsum(gone)))
                 removed, texts = np.diff(total[words.first]), []
+                if not finish:
+                    stays = np.ones(len(data), bool)
+                    following = np.append(words.starts[1:], len(data))
+                    following = np.minimum(following, offsets[1:][words.texts()])
+                    for start, stop in zip(words.starts[gone].tolist(), following[gone].tolist()):
+                        stays[start:stop] = False
                 for i in range(end - row):
-                    text = data[offsets[i] : offsets[i + 1]].tobytes().split()
+                    text = data[offsets[i] : offsets[i + 1]]
+                    if not finish:
+                        texts.append(text[stays[offsets[i] : offsets[i + 1]]].tobytes().decode())
+                        continue
+                    split = text.tobytes().split()
                     if removed[i]:
-                        kept = np.flatnonzero(~gone[words.first[i] : words.first[i + 1]])
-                        text = [text[k] for k in kept.tolist()]
-                    text = b" ".join(text)
-                    texts.append(finish(text).hex() if finish else text.decode())
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), pa.array(np.diff(words.first).astype(np.int64)), pa.array(removed.astype(np.int64)), pa.array(texts, pa.string())], ["id", "n_words", "n_removed", "text"])
+                        split = [split[k] for k in np.flatnonzero(~gone[words.first[i] : words.first[i + 1]]).tolist()]
+                    texts.append(finish(b" ".join(split)).hex())
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(row, end - row), pa.array(np.diff(words.first).astype(np.int64)), pa.array(removed.astype(np.int64)), pa.array(texts, pa.string())], ["doc", "n_words", "n_removed", "text"])
 
     counted = "key long, hash long, n int"
-    kind = rows.schema["id"].dataType.simpleString()
+    kind = rows.schema["doc"].dataType.simpleString()
     halves = stored(_repeated(rows.mapInArrow(chosen, counted)), "repeated-half-windows")
     wholes = _repeated(rows.join(halves, "key").mapInArrow(doubled, counted))
-    return rows.join(wholes, "key", "left").mapInArrow(cleaned, f"id {kind}, n_words long, n_removed long, text string")
+    return rows.join(wholes, "key", "left").mapInArrow(cleaned, f"doc {kind}, n_words long, n_removed long, text string")
 
 
 def sha256(text: bytes) -> bytes:
@@ -145,3 +160,9 @@ def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those in repeated 35-word windows, and a hash of the rest."""
     found = remove_repeats(read_documents(spark, tables_dir), finish=sha256)
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.col("text").alias("kept_sha256"))
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without passages of 35 words or more that recur; those left empty go."""
+    found = _cleaned(docs, 35, "doc_id", "text").filter("n_removed = 0 OR n_removed < n_words")
+    return together(docs, found)

@@ -29,8 +29,14 @@ def row_id(documents: DataFrame, id_column: str = "doc_id", text_column: str = "
     return F.struct(documents[id_column].alias("id"), F.xxhash64(documents[text_column]).alias("text"))
 
 
-def with_text(documents: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``documents`` from ``changed`` (doc, text): its rows as structs and
-    their new texts. A column n_chars follows the text."""
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(documents.dtypes).get("n_chars", "long"))}
-    return changed.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in documents.columns])
+def apart(documents: DataFrame, text_column: str = "text"):
+    """All columns but the text as one struct, so that no name can clash with others."""
+    return F.struct(*[documents[name] for name in documents.columns if name != text_column] or [F.lit(None).cast("int").alias("none")])
+
+
+def together(documents: DataFrame, parts: DataFrame) -> DataFrame:
+    """The columns of ``documents`` from ``parts`` (doc, text), a struct made by ``apart``
+    and a text. A column n_chars, where there is one, is the text's new length."""
+    kinds = dict(documents.dtypes)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(kinds.get("n_chars", "long"))}
+    return parts.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in documents.columns])
