@@ -10,6 +10,7 @@ through a corpus, so each Python worker keeps the ids of those it has seen.
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import os
 import re
@@ -93,9 +94,15 @@ class Encoder(dict):
         return b"".join([self.token_bytes[i] for i in ids])
 
     def __missing__(self, piece: str) -> str:
-        ids = self.ids(f" {piece}")
-        self.back[piece] = self.decoded(ids)
-        self[piece] = found = ",".join(map(str, ids))
+        word = piece.rstrip(".,")
+        if word != piece and word.isalpha():  # a word and the marks after it are apart
+            marks = self.ids(piece[len(word) :])
+            found = ",".join([self[word], *map(str, marks)])
+            self.back[piece] = self.back[word] + self.decoded(marks)
+        else:
+            ids = self.ids(f" {piece}")
+            found, self.back[piece] = ",".join(map(str, ids)), self.decoded(ids)
+        self[piece] = found
         return found
 
     def encode(self, text: str) -> tuple[str, bytes]:
@@ -126,11 +133,12 @@ def encoder_of(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode_decode(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_decode(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", digest: bool = False) -> DataFrame:
     """Encode every text with a byte-level BPE vocabulary and decode its ids again.
 
-    Returns (id, ids, decoded), ids being comma-separated decimals, with one row per
-    input row: repeated rows and NULL ids stay as they are. A NULL or empty text has no
+    Returns (id, n_tokens, ids, decoded), ids being comma-separated decimals, with one row
+    per input row; with ``digest``, ids and decoded are the SHA-256 of these texts, in
+    hexadecimal digits, which saves sending them. Repeated rows and NULL ids stay as they are. A NULL or empty text has no
     ids and decodes to an empty text. Other columns are ignored. ``vocabulary`` is the
     path of a ``tokenizers`` file that every executor can read."""
 
@@ -140,20 +148,18 @@ def encode_decode(documents: DataFrame, vocabulary: str, id_column: str = "doc_i
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
                 found = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
-                decoded = [text.decode("utf-8", "replace") for _, text in found]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([ids for ids, _ in found], pa.string()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
+                count = [ids.count(",") + (ids != "") for ids, _ in found]
+                ids, decoded = [ids for ids, _ in found], [text.decode("utf-8", "replace") for _, text in found]
+                if digest:
+                    ids, decoded = ([hashlib.sha256(text.encode()).hexdigest() for text in texts] for texts in (ids, decoded))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(count, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], ["id", "n_tokens", "ids", "decoded"])
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids string, decoded string")
+    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids string, decoded string")
 
 
 def run_encode_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of tokens, and hashes of its ids and of the decoded text."""
-    coded = encode_decode(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return coded.select(
-        F.col("id").alias("doc_id"),
-        F.when(F.col("ids") == "", 0).otherwise(F.length("ids") - F.length(F.translate("ids", ",", "")) + 1).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    coded = encode_decode(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), digest=True)
+    return coded.select(F.col("id").alias("doc_id"), "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256"))
