@@ -87,7 +87,8 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     facts = stored(rows.select("row", F.coalesce(F.length("text"), F.lit(0)).alias("size"), F.sha2(normalised(F.col("text")).cast("binary"), 256).alias("text_sha256")), "text-facts")
     facts = stored(facts.join(identities(texts, bits), "row"), "identities")
     best = F.struct((-F.col("size")).alias("size"), F.col("row.id").isNull().alias("no_id"), F.col("row.id").alias("id"))
-    groups = facts.groupBy("identity").agg(F.count("*").alias("group_size"), F.min(best)["id"].alias("keep_id"))
+    # Written first: joins split a hot key only between plain exchanges.
+    groups = stored(facts.groupBy("identity").agg(F.count("*").alias("group_size"), F.min(best)["id"].alias("keep_id")), "groups")
     return facts.join(groups, "identity").select(
         F.col("row.id").alias("id"), "keep_id", "group_size", F.col("row.id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

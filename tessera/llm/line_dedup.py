@@ -22,6 +22,7 @@ def _groups(runs: DataFrame) -> DataFrame:
     false for the first; a and b name the content."""
     place = F.struct("row", "at")
     groups = runs.groupBy("a", "b").agg(F.count("*").alias("copies"), F.min(place).alias("first")).filter("copies > 1")
+    groups = stored(groups, "line-groups")  # joins split a hot key only between plain exchanges
     return runs.join(groups, ["a", "b"]).select("row", "at", "a", "b", "size", (place != F.col("first")).alias("later"))
 
 

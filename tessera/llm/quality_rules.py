@@ -127,10 +127,10 @@ def outlier_distances(rows: DataFrame, steps: int = 4) -> DataFrame:
     estimates = stored(middle.withColumn("inverse", F.array(*map(F.lit, floors))), "group-estimates")
     for _ in range(steps):
         measured = rows.join(estimates, "group").withColumn("distance", _distance())
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", NEAREST, 1000).alias("limit"))
+        limits = stored(measured.groupBy("group").agg(F.percentile_approx("distance", NEAREST, 1000).alias("limit")), "group-limits")
         estimates = stored(_estimates(measured.join(limits, "group").filter("distance <= limit")), "group-estimates")
     measured = rows.join(estimates, "group").withColumn("distance", _distance()).drop("mean", "inverse")
-    halves = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
+    halves = stored(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "group-halves")
     return measured.join(halves, "group").withColumn("distance", F.col("distance") * CHI2_MEDIAN / F.greatest("half", F.lit(CHI2_MEDIAN))).drop("half")
 
 
