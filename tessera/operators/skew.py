@@ -69,8 +69,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
 
     One count of the rows, then one partial aggregate per key filtered by the
     threshold. At most ``1 / min_share`` keys can each hold that share, so the
-    list brought to the driver is bounded by the parameter, not by the data (the
-    limit below can never drop a qualifying key).
+    list brought to the driver is bounded by the parameter, not by the data.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
@@ -81,7 +80,6 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
         df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") >= F.lit(min_share * overall))
         .orderBy(F.col("__n").desc(), F.col(key).asc())
-        .limit(int(1 / min_share))
         .collect()
     )
     return [r[key] for r in rows]

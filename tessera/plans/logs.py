@@ -29,7 +29,14 @@ ERROR_HOST_MARKER = "omwssu"
 # Error-report URL: (fqdn up to /errors)/(device)/(action, may span segments)/(n/m).
 ERROR_URL_PATTERN = r"(.*?/errors)/(.*?)/(.*?)/(\d+/\d+)"
 # Output time format: hundredths of a second, and a literal Z with no zone shift.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SS'Z'"
+
+
+def timestamp_text(moment):
+    """A zone-less time as ``yyyy-MM-ddTHH:mm:ss.SSZ``. Z is a letter here: the time is
+    written as it stands, also where the session's zone has no such hour."""
+    text = moment.cast("string")
+    hundredths = F.rpad(F.substring(text, 21, 2), 2, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), hundredths, F.lit("Z"))
 
 URL_TOKEN = 12
 MIN_TOKENS = URL_TOKEN + 1
@@ -59,7 +66,7 @@ def select_requests(lines: DataFrame, marker: str = ERROR_HOST_MARKER, keep: tup
     url = token(F.col("__tokens"), URL_TOKEN)
     moment = local_datetime(F.concat(token(F.col("__tokens"), 1), F.lit(" "), token(F.col("__tokens"), 2)))
     return staged.where(url.contains(marker)).select(
-        F.date_format(moment, TIMESTAMP_FORMAT).alias("timestamp"), url.alias("message"), *keep
+        timestamp_text(moment).alias("timestamp"), url.alias("message"), *keep
     )
 
 
@@ -100,6 +107,15 @@ def error_records(lines: DataFrame, on_error: str = "drop", keep: tuple = ()) ->
     return parse_errors(select_requests(lines, keep=keep), on_error, keep)
 
 
+def strict_error_records(lines: DataFrame) -> DataFrame:
+    """The error records of ``lines``, or ``ValueError`` before any row is returned if a
+    URL does not fit the pattern. The check reads all lines once."""
+    misfit = select_requests(lines).where(~F.col("message").rlike(ERROR_URL_PATTERN)).select("message").first()
+    if misfit:
+        raise ValueError(f"error URL does not fit the pattern: {misfit.message}")
+    return error_records(lines, on_error="fail")
+
+
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Count every line under exactly one outcome, in one pass and one small aggregate."""
     tokens = whitespace_tokens(F.col("message"))
@@ -279,8 +295,8 @@ def run_log_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_log_errors_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fails when executed if any marker line's URL does not fit the error pattern."""
-    return error_records(_lines(spark, tables_dir), on_error="fail")
+    """Raises ``ValueError`` if any marker line's URL does not fit the error pattern."""
+    return strict_error_records(_lines(spark, tables_dir))
 
 
 def run_log_errors_json_append(spark: SparkSession, tables_dir: str) -> DataFrame:

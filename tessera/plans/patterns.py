@@ -150,24 +150,20 @@ def run_all_above(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_above(read_table(spark, tables_dir, "marks"), 50)
 
 
-# Width of the entry-id ranges that split one day of a (region, product) into buckets.
-ENTRY_ID_RANGE = 1 << 16
-
-
-def rolling_average(regional_sales: DataFrame, rows: int = 3, id_range: int = ENTRY_ID_RANGE) -> DataFrame:
+def rolling_average(regional_sales: DataFrame, rows: int = 3) -> DataFrame:
     """Each entry with the mean amount of itself and the ``rows - 1`` entries before it
     in its (region, product), ordered by the date read as yyyy-MM-dd (other forms
     read as NULL and sort first), then by entry id. Entries, not days.
 
-    Regions are skewed, so the window runs per (day, entry-id range) bucket in
-    parallel and each bucket's first rows take their predecessors from a small
-    carry table (``operators.moving``), instead of one task per (region, product).
+    Regions are skewed, so the window runs per day in parallel and
+    each day's first rows take their predecessors from a carry table of a few rows per
+    day (``operators.moving``), instead of one task per (region, product).
     """
     day = iso_date(F.col("date"))
     return moving_mean(
         regional_sales, "sales_amount", ["region", "product"],
         order_by=[day, F.col("entry_id")],
-        buckets=[day, F.floor(F.col("entry_id") / F.lit(id_range))],
+        buckets=[day],
         preceding=rows - 1, out="rolling_average_3_days",
     )
 
@@ -237,14 +233,14 @@ def top_earners(employees: DataFrame, departments: DataFrame, n: int = 3) -> Dat
     """Employees on one of their department's ``n`` highest distinct salaries (NULL
     salaries rank last), with the department's name.
 
-    Ranking happens before the join with departments: the rank of a department's
-    employees depends only on that department, and the top-n filter shrinks the
-    rows that reach the join.
+    Only the distinct salaries of each department are ranked; the few top ones are then
+    joined to the employees, so many employees on one salary never meet in one task.
     """
-    ranked = dense_top_n(
-        employees.where(F.col("department_id").isNotNull()), ["department_id"],
-        [F.col("salary").desc_nulls_last()], n, "ranked_salary",
-    )
+    known = employees.where(F.col("department_id").isNotNull())
+    salaries = known.select(F.col("department_id").alias("__department"), F.col("salary").alias("__salary")).distinct()
+    tops = dense_top_n(salaries, ["__department"], [F.col("__salary").desc_nulls_last()], n, "ranked_salary")
+    same = (F.col("department_id") == F.col("__department")) & F.col("salary").eqNullSafe(F.col("__salary"))
+    ranked = known.join(tops, same)
     named = ranked.join(
         departments.select(F.col("id").alias("department_id"), F.col("name").alias("department")),
         on="department_id", how="inner",

@@ -288,8 +288,8 @@ def seller_monthly_revenue(sales: DataFrame, products: DataFrame, sellers: DataF
     joined to product prices and summed per (seller, month).
     """
     dated = sales.where(F.col("date").isNotNull()).withColumn("month_start", month_start(F.col("date")))
-    kept = dated.join(sellers.select("seller_id"), on="seller_id", how="left_semi")
-    per_product = _product_totals(kept, ["seller_id", "month_start", "product_id"])
+    per_product = _product_totals(dated, ["seller_id", "month_start", "product_id"])
+    per_product = per_product.join(sellers.select("seller_id"), on="seller_id", how="left_semi")
     paired = per_product.join(products.select("product_id", "price"), on="product_id", how="inner")
     return paired.groupBy("seller_id", "month_start").agg(
         F.sum("__pieces").cast("bigint").alias("pieces"),
@@ -383,16 +383,16 @@ def seller_standings(sales: DataFrame, sellers: DataFrame, periods: tuple = ())
     ``periods`` are (name, Column) pairs that split the standings further, e.g. by
     year and quarter; they lead the output columns.
 
-    Plan: semi join to sellers, partial+final aggregate to per-pair totals, dense
+    Plan: partial+final aggregate to per-pair totals, semi join of those to sellers, dense
     ranks of each product's distinct totals computed per value bucket (so a product
     sold by a large share of sellers is ranked in parallel), and a generator.
     """
-    kept = sales.join(sellers.select("seller_id"), on="seller_id", how="left_semi")
     period_names = [name for name, _ in periods]
     for name, expr in periods:
-        kept = kept.withColumn(name, expr)
+        sales = sales.withColumn(name, expr)
     keys = [*period_names, "product_id"]
-    totals = kept.groupBy(*keys, "seller_id").agg(F.sum("num_pieces_sold").alias("__total"))
+    totals = sales.groupBy(*keys, "seller_id").agg(F.sum("num_pieces_sold").alias("__total"))
+    totals = totals.join(sellers.select("seller_id"), on="seller_id", how="left_semi")
     ranked = dense_ranks(
         totals, keys, "__total", ascending="__a", descending="__d",
         buckets=magnitude_buckets(F.col("__total")),

@@ -8,7 +8,6 @@ lost executor loses nothing. Each run takes a fresh, uniquely named subfolder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,20 +16,22 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    When the session names none and runs in local mode (a single machine, as in
-    tests), a folder is made and registered as the checkpoint folder. On a cluster
-    an unset ``spark.checkpoint.dir`` is an error: a machine-local folder would not
-    be visible to the executors.
+    When the session names none, a folder on Hadoop's default file system is made and
+    registered. If that file system is the machine's own, this works in local mode only:
+    on a cluster the executors would not see the folder, so it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    hadoop = context._jvm.org.apache.hadoop.fs
+    conf = context._jsc.hadoopConfiguration()
+    files = hadoop.FileSystem.get(conf)
+    if files.getUri().getScheme() == "file" and not (context.master == "local" or context.master.startswith("local[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    folder = hadoop.Path(conf.get("hadoop.tmp.dir"), f"tessera-checkpoints-{uuid.uuid4().hex}")
+    context.setCheckpointDir(files.makeQualified(folder).toString())
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -293,7 +293,8 @@ def write_versions(
     their history rows, in one write; refuses an existing path."""
     if path_exists(spark, path):
         raise FileExistsError(f"table already exists: {path}")
-    change_rows.write.mode("errorifexists").parquet(_changes_path(path))
+    # Sorted by version, so an as-of read skips the row groups of later ones.
+    change_rows.sortWithinPartitions(VERSION).write.mode("errorifexists").parquet(_changes_path(path))
     history_rows.select(*HISTORY_SCHEMA.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(
         _history_path(path)
     )
@@ -319,16 +320,21 @@ def expire(spark: SparkSession, path: str, new_path: str, keep: int) -> int:
     return cutoff
 
 
-def compact(spark: SparkSession, path: str, new_path: str) -> None:
+def compact(spark: SparkSession, path: str, new_path: str, files_per_file: int = 4) -> None:
     """Rewrite the table to ``new_path`` in fewer, larger files, ordered by version.
 
-    Range partitioning on ``_version`` (with adaptive coalescing of small ranges)
-    makes each output file cover a contiguous span of versions, so the Parquet
-    min/max statistics let an as-of read skip files of later versions.
+    About ``files_per_file`` of the table's data files become one. Files are ranges of
+    the version and then the data, so an as-of read skips files of later versions, and
+    a version that holds most rows is split over several. A table of one file stays one.
     """
-    rows = changes(spark, path)
-    ordered = rows.repartitionByRange(F.col(VERSION)).sortWithinPartitions(VERSION)
+    if files_per_file < 2:
+        raise ValueError("files_per_file must be at least 2")
+    rows, had = changes(spark, path), data_file_count(spark, path)
+    order = [VERSION, *_data_columns_of(rows)]
+    ordered = rows.repartitionByRange(max(1, had // files_per_file), *order).sortWithinPartitions(VERSION)
     write_versions(spark, new_path, ordered, history(spark, path).drop("rows_changed"))
+    if had > 1 and data_file_count(spark, new_path) >= had:
+        raise RuntimeError(f"compaction left {had} data files or more at {new_path}")
 
 
 def data_file_count(spark: SparkSession, path: str) -> int:

@@ -127,3 +127,20 @@ def test_time_results_do_not_depend_on_session_zone(spark, tables_dir):
             assert sorted(map(tuple, f(spark, tables_dir).collect()), key=repr) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_strict_records_raise_before_any_row(spark, tables_dir):
+    with pytest.raises(ValueError, match="does not fit"):
+        logs.run_log_errors_strict(spark, tables_dir).take(1)
+    assert logs.strict_error_records(_lines(spark, [GOOD, SHORT, None])).count() == 1
+
+
+def test_times_keep_hours_that_the_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        times = spark.sql("SELECT timestamp_ntz'2019-03-10 02:30:00' AS t UNION ALL SELECT timestamp_ntz'2019-03-10 02:30:00.5'")
+        got = sorted(r.t for r in times.select(logs.timestamp_text(F.col("t")).alias("t")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2019-03-10T02:30:00.00Z", "2019-03-10T02:30:00.50Z"]

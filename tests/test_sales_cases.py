@@ -215,6 +215,7 @@ def test_hot_keys_found_and_bounded(spark, tables_dir):
     assert hot_keys(df, "k", 0.1) == [1]
     assert hot_keys(df, "k", 0.09) == [1, 2]
     assert hot_keys(spark.createDataFrame([], "k long"), "k", 0.5) == []
+    assert len(hot_keys(spark.range(93), "id", 1 / 93)) == 93
     sales_rows = read_table(spark, tables_dir, "piece_sales")
     assert 0 in hot_keys(sales_rows, "product_id", 0.05)
 

@@ -122,3 +122,13 @@ def test_batches_with_noop_delete_and_mixed(spark, workdir):
     assert renamed == [(1, "a", True, False), (1, "a2", False, True)]
     per_product = [tuple(r) for r in catalog.product_changes(spark, path).collect()]
     assert_rows_match(per_product, [(0, 1, 2, 0), (0, 2, 1, 0), (1, 1, 1, 2), (2, 2, 1, 0), (3, 2, 0, 2)])
+
+
+def test_compaction_splits_a_version_with_most_rows(spark, workdir):
+    path, compacted = f"{workdir}/t", f"{workdir}/c"
+    versioned.create(spark, _rows(spark, [(i, f"p{i}", i) for i in range(2000)]).repartition(16), path)
+    versioned.append(spark, path, _rows(spark, [(5000, "n", 1)]))
+    versioned.compact(spark, path, compacted)
+    assert 2 <= versioned.data_file_count(spark, compacted) < versioned.data_file_count(spark, path)
+    for version in (0, 1):
+        assert sorted(_snap(spark, compacted, version)) == sorted(_snap(spark, path, version))
