@@ -136,11 +136,11 @@ def encoder_of(path: str) -> Encoder:
 def encode_decode(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", digest: bool = False) -> DataFrame:
     """Encode every text with a byte-level BPE vocabulary and decode its ids again.
 
-    Returns (id, n_tokens, ids, decoded), ids being comma-separated decimals, with one row
-    per input row; with ``digest``, ids and decoded are the SHA-256 of these texts, in
-    hexadecimal digits, which saves sending them. Repeated rows and NULL ids stay as they are. A NULL or empty text has no
-    ids and decodes to an empty text. Other columns are ignored. ``vocabulary`` is the
-    path of a ``tokenizers`` file that every executor can read."""
+    Returns one row per input row: id, n_tokens, ids (comma-separated decimals) and
+    decoded. With ``digest``, ids and decoded are the SHA-256 of these texts in hexadecimal
+    digits, which saves sending them. A NULL or empty text has no ids and decodes to an
+    empty text. Repeated rows, NULL ids and other columns change nothing. ``vocabulary`` is
+    the path of a ``tokenizers`` file that every executor can read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(vocabulary)

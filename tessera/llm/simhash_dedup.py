@@ -105,7 +105,9 @@ def plan_parts(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int],
             within = np.array([1.0])
             for bit in group:
                 within = np.convolve(within, [1 - differ[bit], differ[bit]])
-            costs = {-1: 0.0} | {t: n * n / 2 * float(within[: t + 1].sum()) + 20.0 * n * sum(comb(len(group), i) for i in range(t + 1)) for t in range(distance + 1)}
+            lookups = {t: sum(comb(len(group), i) for i in range(t + 1)) for t in range(distance + 1)}
+            # A lookup costs about as much as 20 comparisons, and planning one as 100,000.
+            costs = {-1: 0.0} | {t: n * n / 2 * float(within[: t + 1].sum()) + (20.0 * n + 1e5) * keys for t, keys in lookups.items()}
             step: dict[int, tuple[float, list[int]]] = {}
             for spent, (cost, chosen) in table.items():
                 for t, more in costs.items():
