@@ -153,7 +153,7 @@ def classify(documents: DataFrame, examples: DataFrame, id_column: str = "doc_id
     described = stored(rows.mapInArrow(describe, f"id {kind}, {', '.join(f'{name} long' for name in shape_names)}, cells array<int>"), "text-features")
     voted = described.withColumn("pattern", F.concat_ws(",", *[F.coalesce(vote, F.lit(-1)).cast("string") for vote in votes().values()]))
     found = voted.groupBy("pattern").count().collect()  # at most three to the power of the labellers
-    patterns = np.array([row["pattern"].split(",") for row in found], int).reshape(len(found), -1)
+    patterns = np.array([row["pattern"].split(",") for row in found], int).reshape(len(found), len(votes()))
     belief = latent_classes(patterns, np.array([row["count"] for row in found], float))[:, 0] if found else np.array([])
     labels = {row["pattern"]: float(good) for row, good in zip(found, belief)}
 
