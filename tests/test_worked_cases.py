@@ -149,3 +149,16 @@ def test_changes_between_counts_copies(spark, workdir):
     versioned.delete(spark, path, F.col("product_id") == 3)
     versioned.append(spark, path, rows((1, "a", 10), (4, "d", None)))
     _check(catalog.changes_between(spark, path, 0), (1, "a", 10, 2, 3), (3, "c", 30, 1, 0), (4, "d", None, 0, 1))
+
+
+def test_seller_standings_by_quarter_rank_each_quarter_alone(spark, sellers):
+    rows = [
+        (1, 1, JAN_31, 5), (1, 1, FEB_1, 5), (1, 2, JAN_31, 4), (1, 3, FEB_1, 2), (1, 8, FEB_1, 99),  # seller 8 is unknown
+        (1, 3, DEC_31, 1), (1, 2, None, 6),
+    ]
+    sold = spark.createDataFrame(rows, "product_id long, seller_id long, date date, num_pieces_sold int")
+    _check(
+        sales.seller_standings_by_quarter(sold, sellers).select("year", "quarter", "product_id", "seller_id", "type"),
+        (2020, 1, 1, 2, sales.ONLY_OR_TIED), (2020, 1, 1, 2, sales.SECOND_TOP), (2020, 1, 1, 3, sales.LEAST),
+        (2020, 4, 1, 3, sales.ONLY_OR_TIED), (None, None, 1, 2, sales.ONLY_OR_TIED),
+    )
