@@ -29,7 +29,9 @@ def _groups(runs: DataFrame) -> DataFrame:
 def repeated_runs(lines: DataFrame, least: int) -> DataFrame:
     """(row, start, end): the maximal runs of ``lines`` (row, at, line) to remove."""
     name = lambda seed, *columns: F.xxhash64(F.lit(seed), *columns)
-    runs = stored(_groups(lines.select("row", "at", name(1, "line").alias("a"), name(2, "line").alias("b"), F.length("line").alias("size"))), "line-runs")
+    runs = _groups(lines.select("row", "at", name(1, "line").alias("a"), name(2, "line").alias("b"), F.length("line").alias("size")))
+    # Repeated rows have the same places; joined with each other they would multiply.
+    runs = stored(runs.dropDuplicates(["row", "at"]), "line-runs")
     found, length = [], 1
     while not runs.isEmpty():
         found.append(runs.filter(F.col("later") & (F.col("size") >= least)).select("row", "at", (F.col("at") + length).alias("end")))

@@ -146,6 +146,14 @@ def test_repeated_lines(documents):
     }
 
 
+def test_repeated_rows_with_many_lines(spark, documents):
+    # Every round of doubling joins a text's lines with each other, which must not multiply repeated rows.
+    long = "\n".join(prose(i, 12) for i in range(20))
+    table = documents([long, "another text"])
+    got = line_dedup.remove_repeated_lines(table.union(table).union(table)).collect()
+    assert sorted((row.id, row.n_lines, row.n_removed) for row in got) == [(0, 20, 0)] * 3 + [(1, 1, 0)] * 3
+
+
 def test_fingerprints_and_their_links(spark, documents):
     assert simhash_dedup.fingerprint(b"One  two\nTHREE", 3) == np.uint64(xxhash.xxh64_intdigest(b"one two three", 42)).astype(np.int64)
     assert simhash_dedup.fingerprint(b" ", 3) == 0
