@@ -281,6 +281,48 @@ def run_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_revenue(*_tables(spark, tables_dir, "piece_sales", "products"))
 
 
+def product_abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold product's class by its place in total revenue: A below the first 80%, B up to 95%, C after.
+
+    ``share_above`` is what products of strictly greater revenue earn, as a fraction of all
+    positive revenue; it is 1 for a revenue that is NULL, zero or negative. Running sums are
+    taken over distinct revenues within buckets of similar size, and across the buckets,
+    of which there are a few thousand at most, so no task sees all products.
+    """
+    revenues = product_revenue(sales, products).select("product_id", "revenue")
+    bucket = F.struct(*[part.alias(f"b{i}") for i, part in enumerate(magnitude_buckets(F.col("revenue")))]).alias("bucket")
+    sums = revenues.where("revenue > 0").groupBy("revenue").agg(exact_sum(F.col("revenue")).alias("earned")).select("*", bucket)
+    before = lambda window: F.coalesce(F.sum("earned").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast(EXACT))
+    per_bucket = sums.groupBy("bucket").agg(F.sum("earned").cast(EXACT).alias("earned"))
+    per_bucket = per_bucket.select("bucket", before(Window.orderBy(F.desc("bucket"))).alias("in_greater"), F.sum("earned").over(Window.partitionBy()).alias("total"))
+    placed = sums.withColumn("in_same", before(Window.partitionBy("bucket").orderBy(F.desc("revenue")))).join(per_bucket, "bucket")
+    above = placed.select("revenue", (F.col("in_greater") + F.col("in_same")).alias("above"), "total")
+    within = lambda percent: F.col("above") * 100 < F.col("total") * percent
+    return revenues.join(above, "revenue", "left").select(
+        "product_id",
+        "revenue",
+        F.coalesce(ratio(F.col("above"), F.col("total")), F.lit(1.0)).alias("share_above"),
+        F.when(within(80), "A").when(within(95), "B").otherwise("C").alias("abc_class"),
+    )
+
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH r AS ({PRODUCT_REVENUE_SQL}),
+a AS (
+  SELECT product_id,
+         SUM(revenue) OVER (ORDER BY revenue DESC) - revenue::HUGEINT * COUNT(*) OVER (PARTITION BY revenue) AS above,
+         SUM(revenue) OVER () AS total
+  FROM r WHERE revenue > 0)
+SELECT r.product_id, r.revenue, COALESCE(above::DOUBLE / total::DOUBLE, 1.0) AS share_above,
+       CASE WHEN above * 100 < total * 80 THEN 'A' WHEN above * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r LEFT JOIN a ON r.product_id = a.product_id
+"""
+
+
+def run_product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_abc_classes(*_tables(spark, tables_dir, "piece_sales", "products"))
+
+
 def seller_monthly_revenue(sales: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Pieces and revenue per seller and calendar month over known products and sellers.
 

@@ -50,6 +50,20 @@ def test_orphan_sales(sold, products, sellers):
     )
 
 
+def test_product_abc_classes(spark):
+    # Revenues 60, 20, 20, 0 and -5, and one unknown; the two of 20 share their place.
+    rows = [(1, 6), (2, 2), (3, 2), (4, 1), (5, 1), (6, None), (99, 3)]
+    sold = spark.createDataFrame([(1, p, 1, FEB_1, n) for p, n in rows], "order_id long, product_id long, seller_id long, date date, num_pieces_sold int")
+    priced = spark.createDataFrame([(1, "a", 10), (2, "b", 10), (3, "c", 10), (4, "d", 0), (5, "e", -5), (6, "f", 10), (7, "g", 10)], "product_id long, product_name string, price int")
+    _check(
+        sales.product_abc_classes(sold, priced),
+        (1, 60, 0.0, "A"), (2, 20, 0.6, "A"), (3, 20, 0.6, "A"), (4, 0, 1.0, "C"), (5, -5, 1.0, "C"), (6, None, 1.0, "C"),
+    )
+    # Exactly 80% above is B, exactly 95% is C.
+    sold = spark.createDataFrame([(1, p, 1, FEB_1, n) for p, n in [(1, 80), (2, 15), (3, 5)]], sold.schema)
+    _check(sales.product_abc_classes(sold, priced.withColumn("price", F.lit(1))), (1, 80, 0.0, "A"), (2, 15, 0.8, "B"), (3, 5, 0.95, "C"))
+
+
 def test_product_revenue(sold, products):
     _check(sales.product_revenue(sold, products), (1, " pen ", 19, 190), (2, None, 4, None), (3, "cup", None, None))
 
