@@ -323,6 +323,43 @@ def run_product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_abc_classes(*_tables(spark, tables_dir, "piece_sales", "products"))
 
 
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products on the same orders: on how many, and how much more often than by chance.
+
+    An order's basket is its set of known products, so repeated rows count once; rows
+    without an order or a product are ignored. ``lift`` is the count over what independent
+    products would give. Baskets are made distinct before they are paired, pairs are counted
+    before rows are exchanged, and adaptive joins split an order of very many products.
+    """
+    baskets = sales.select("order_id", "product_id").where("order_id IS NOT NULL AND product_id IS NOT NULL").distinct()
+    second = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = baskets.withColumnRenamed("product_id", "product_a").join(second, "order_id").where("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    holding = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+    for side in ("product_a", "product_b"):
+        together = together.join(holding.select(F.col("product_id").alias(side), F.col("n").alias(f"with_{side}")), side)
+    orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    by_chance = F.col("with_product_a").cast("double") * F.col("with_product_b")
+    return together.select("product_a", "product_b", "orders_together", ratio(F.col("orders_together").cast("double") * orders, by_chance).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM piece_sales WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+h AS (SELECT product_id, COUNT(*) AS n FROM b GROUP BY product_id),
+t AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+  GROUP BY x.product_id, y.product_id)
+SELECT product_a, product_b, orders_together,
+       orders_together::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM b) / (ha.n::DOUBLE * hb.n) AS lift
+FROM t JOIN h ha ON ha.product_id = product_a JOIN h hb ON hb.product_id = product_b
+"""
+
+
+def run_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products_bought_together(*_tables(spark, tables_dir, "piece_sales"))
+
+
 def seller_monthly_revenue(sales: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Pieces and revenue per seller and calendar month over known products and sellers.
 

@@ -16,6 +16,7 @@ CASES = [
     ("average_order_revenue", sales.run_average_order_revenue, sales.AVERAGE_ORDER_REVENUE_SQL),
     ("product_revenue", sales.run_product_revenue, sales.PRODUCT_REVENUE_SQL),
     ("product_abc_classes", sales.run_product_abc_classes, sales.PRODUCT_ABC_CLASSES_SQL),
+    ("products_bought_together", sales.run_products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("seller_monthly_revenue", sales.run_seller_monthly_revenue, sales.SELLER_MONTHLY_REVENUE_SQL),
     ("quota_contribution", sales.run_quota_contribution, sales.QUOTA_CONTRIBUTION_SQL),
     ("seller_daily_attainment", sales.run_seller_daily_attainment, sales.SELLER_DAILY_ATTAINMENT_SQL),

@@ -64,6 +64,14 @@ def test_product_abc_classes(spark):
     _check(sales.product_abc_classes(sold, priced.withColumn("price", F.lit(1))), (1, 80, 0.0, "A"), (2, 15, 0.8, "B"), (3, 5, 0.95, "C"))
 
 
+def test_products_bought_together(spark):
+    # Baskets {1, 2}, {1, 2, 3}, {3} and {1}; order 5 has no known product.
+    rows = [(1, 1), (1, 2), (1, 2), (2, 3), (2, 2), (2, 1), (3, 3), (3, None), (4, 1), (5, None)]
+    sold = spark.createDataFrame(rows, "order_id long, product_id long")
+    _check(sales.products_bought_together(sold), (1, 2, 2, 4 / 3), (1, 3, 1, 2 / 3), (2, 3, 1, 1.0))
+    _check(sales.products_bought_together(sold.limit(0)))
+
+
 def test_product_revenue(sold, products):
     _check(sales.product_revenue(sold, products), (1, " pen ", 19, 190), (2, None, 4, None), (3, "cup", None, None))
 
