@@ -2,9 +2,11 @@
 
 Each text is reduced to a few statistics. Within a language and source, the minimum
 covariance determinant gives a mean and covariance that outliers can't pull away: distances
-are taken from the present estimate, the three quarters of the texts that are nearest make
-the next one, and so on. Texts at too great a Mahalanobis distance are rejected. Every step
-is an aggregate over all texts of the group, of which only sums are exchanged.
+are taken from the present estimate, the half of the texts that are nearest make the next
+one, and so on; at last all texts that aren't outlying do. Texts at too great a Mahalanobis
+distance are rejected. A group of few texts has no covariance to speak of, so its texts are
+compared with their language, or with the whole table. Every step is an aggregate over all
+texts of the group, of which only sums are exchanged.
 """
 
 from __future__ import annotations
@@ -23,9 +25,13 @@ from tessera.llm.text import BYTE_VALUES, Words, blocks, hashes_of_ranges
 FEATURES = {"word_size": 0.08, "symbols": 0.03, "repeated_lines": 0.2, "repeated_words": 0.08, "capitals": 0.05}
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = np.isin(np.arange(256), np.arange(65, 91))
-#: The median of the chi-squared distribution with as many degrees of freedom.
-CHI2_MEDIAN = len(FEATURES) * (1 - 2 / (9 * len(FEATURES))) ** 3
-NEAREST = 0.75
+#: Estimates start from just over half of the texts, so that any lesser part may be junk.
+NEAREST = 0.51
+#: Of normally distributed texts, 97.5% are at a squared distance of up to 12.8 (chi-squared,
+#: five degrees of freedom). The nearest half spread 1.89 times less than all.
+ORDINARY = 12.83 * 1.89
+#: A group of fewer texts (ten for each statistic) has no estimate of its own.
+LEAST_TEXTS = 10 * len(FEATURES)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 
 
@@ -119,19 +125,41 @@ def _estimates(rows: DataFrame) -> DataFrame:
     return sums.mapInArrow(run, f"group {sums.schema['group'].dataType.simpleString()}, mean array<double>, inverse array<double>")
 
 
+def _name(columns: list[Column], level: int) -> Column:
+    """The group that the first ``level`` columns make; none make that of all texts."""
+    parts = [column if i < level else F.lit(None) for i, column in enumerate(columns)]
+    return F.struct(F.lit(level).alias("level"), *[part.cast("string").alias(f"g{i}") for i, part in enumerate(parts)])
+
+
+def _references(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(group, reference): the smallest group around each that has LEAST_TEXTS, or else all
+    texts; and (group, around): the references that each group's texts are part of."""
+    depth = len(rows.schema["group"].dataType.names) - 1
+    columns = [F.col(f"group.g{i}") for i in range(depth)]
+    sizes = stored(rows.groupBy("group").count(), "group-sizes")
+    within = sizes.select("group", "count", F.explode(F.array(*[_name(columns, level) for level in range(depth + 1)])).alias("around"))
+    large = within.groupBy("around").agg(F.sum("count").alias("texts")).filter((F.col("texts") >= LEAST_TEXTS) | (F.col("around.level") == 0))
+    references = stored(within.join(stored(large, "large-groups"), "around").groupBy("group").agg(F.max("around").alias("reference")), "group-references")
+    used = references.select(F.col("reference").alias("around")).distinct()
+    return references, stored(within.join(used, "around").select("group", "around"), "group-members")
+
+
 def outlier_distances(rows: DataFrame, steps: int = 4) -> DataFrame:
-    """``rows`` (group and FEATURES) with ``distance``, squared and scaled so that half of
-    each group lies below the median of a normal distribution's distances."""
-    middle = rows.groupBy("group").agg(F.array(*[F.percentile_approx(name, 0.5, 1000) for name in FEATURES]).alias("mean"))
+    """``rows`` (group, as made by _name, and FEATURES) with ``distance``, squared, from the
+    ordinary texts of their group or, if that is small, of the one around it."""
+    references, members = _references(rows)
+    members = rows.join(members, "group").select(F.col("around").alias("group"), *FEATURES)
+    middle = members.groupBy("group").agg(F.array(*[F.percentile_approx(name, 0.5, 1000) for name in FEATURES]).alias("mean"))
     floors = [0.0 if i != j else 1 / spread**2 for i, spread in enumerate(FEATURES.values()) for j in range(len(FEATURES))]
     estimates = stored(middle.withColumn("inverse", F.array(*map(F.lit, floors))), "group-estimates")
     for _ in range(steps):
-        measured = rows.join(estimates, "group").withColumn("distance", _distance())
+        measured = members.join(estimates, "group").withColumn("distance", _distance())
         limits = stored(measured.groupBy("group").agg(F.percentile_approx("distance", NEAREST, 1000).alias("limit")), "group-limits")
         estimates = stored(_estimates(measured.join(limits, "group").filter("distance <= limit")), "group-estimates")
-    measured = rows.join(estimates, "group").withColumn("distance", _distance()).drop("mean", "inverse")
-    halves = stored(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("half")), "group-halves")
-    return measured.join(halves, "group").withColumn("distance", F.col("distance") * CHI2_MEDIAN / F.greatest("half", F.lit(CHI2_MEDIAN))).drop("half")
+    ordinary = members.join(estimates, "group").filter(_distance() <= ORDINARY)
+    estimates = stored(_estimates(ordinary), "group-estimates").withColumnRenamed("group", "reference")
+    judged = rows.join(references, "group").join(estimates, "reference")
+    return judged.withColumn("distance", _distance()).drop("reference", "mean", "inverse")
 
 
 def apply_rules(documents: DataFrame, cutoff: float = 60.0, least_words: int = 50, most_repeated: int = 50, id_column: str = "doc_id", text_column: str = "text", group_columns: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -139,11 +167,14 @@ def apply_rules(documents: DataFrame, cutoff: float = 60.0, least_words: int = 5
 
     ``base_failed``: under ``least_words`` words, or over ``most_repeated`` percent of them
     in repeated three-word windows. Of the rest, those whose squared distance is over
-    ``cutoff`` are not ``kept`` either (60 is some seven standard deviations). Returns one
-    row per input row: id, the counts, base_failed, distance and kept. A NULL text has no
-    words and fails. NULL is a group value like any other, and a text alone in its group is
-    at distance 0. Repeated rows count each. Other columns are ignored."""
-    group = F.struct(*[F.col(name).cast("string").alias(f"g{i}") for i, name in enumerate(group_columns)])
+    ``cutoff`` are not ``kept`` either (60 is some seven standard deviations). The
+    ``group_columns`` go from wide to narrow: a group of fewer than LEAST_TEXTS such texts
+    is judged by the one that the columns before the last make, and so on up to the whole
+    table. What over half of a larger group's texts are like is ordinary there, even if it
+    is junk. Returns one row per input row: id, the counts, base_failed, distance and kept.
+    A NULL text has no words and fails. NULL is a group value like any other. Repeated rows
+    count each. Other columns are ignored."""
+    group = _name([F.col(name) for name in group_columns], len(group_columns))
     counts = stored(counted(documents.select(F.col(id_column).alias("id"), group.alias("group"), F.col(text_column).alias("text")), "text"), "text-counts")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     rows = counts.withColumns(_features()).withColumn("base_failed", failed)

@@ -113,6 +113,15 @@ def test_quality_counts_and_outliers(documents):
     assert all(got[i][6] for i in range(60)) and got[60][5:] == (False, False)
 
 
+def test_outliers_in_partly_spam_and_small_groups(spark):
+    # Made-up spam: two fifths of one source's texts, and one of two texts in a small source.
+    spam = lambda i: " ".join(f"{w}&&&" for w in prose(i, 90).split())
+    rows = [(i, prose(i, 80 + i) + ".", "en", "mixed") for i in range(60)] + [(i, spam(i), "en", "mixed") for i in range(60, 100)]
+    rows += [(100, prose(100, 90), "en", "small"), (101, spam(101), "en", "small"), (102, spam(102), "xx", "alone"), (103, prose(103, 90), None, None)]
+    got = by_id(quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "kept")
+    assert {i for i, (kept,) in got.items() if not kept} == {*range(60, 100), 101, 102}
+
+
 def test_repeated_passages(documents):
     shared, twice = prose(3, 40), prose(4, 35)
     texts = [f"a {shared} b", f"{shared}\n\nc d", f"{twice} e {twice}", prose(3, 34), prose(7, 200), None, "u " * 50]
