@@ -1,46 +1,71 @@
 """Removing runs of lines that an earlier text already has.
 
-The suffixes of all line sequences are grouped by prefix doubling: those that share 2^k
-lines are the intervals of the suffix array whose common prefix is that long, and two such
-neighbours give the groups that share 2^(k+1) lines. Suffixes that are alone leave, so the
-rounds end with the longest repeated run. Of every group the first copy stays; together,
-the other copies' lines are the maximal repeated runs that go.
+A repeated run of lines is long enough if its characters are. Inside one, every line lies
+in a shortest run that is long enough too: one that would be too short without its last
+line, or without its first. Whether a run is such a shortest one depends on its content
+alone, so all its copies are. It is therefore enough to name the two shortest runs at each
+line and to group them by name: of every group the first copy stays, and together the
+other copies make up exactly the maximal repeated runs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import apart, read_documents, row_id, stored, together
 
 
-def _groups(runs: DataFrame) -> DataFrame:
-    """``runs`` (row, at, a, b, size) of which there are two or more, ``later`` being
-    false for the first; a and b name the content."""
-    place = F.struct("row", "at")
-    groups = runs.groupBy("a", "b").agg(F.count("*").alias("copies"), F.min(place).alias("first")).filter("copies > 1")
-    groups = stored(groups, "line-groups")  # joins split a hot key only between plain exchanges
-    return runs.join(groups, ["a", "b"]).select("row", "at", "a", "b", "size", (place != F.col("first")).alias("later"))
-
+def _shortest_runs(text: Column, least: int) -> Column:
+    """An array of the shortest runs with ``least`` characters: at, end, a, b and blanks.
 
-def repeated_runs(lines: DataFrame, least: int) -> DataFrame:
-    """(row, start, end): the maximal runs of ``lines`` (row, at, line) to remove."""
+    a and b name the content. The run may also begin up to -blanks lines earlier, or end up
+    to blanks lines later, as there are only empty lines."""
     name = lambda seed, *columns: F.xxhash64(F.lit(seed), *columns)
-    runs = _groups(lines.select("row", "at", name(1, "line").alias("a"), name(2, "line").alias("b"), F.length("line").alias("size")))
-    # Repeated rows have the same places; joined with each other they would multiply.
-    runs = stored(runs.dropDuplicates(["row", "at"]), "line-runs")
-    found, length = [], 1
-    while not runs.isEmpty():
-        found.append(runs.filter(F.col("later") & (F.col("size") >= least)).select("row", "at", (F.col("at") + length).alias("end")))
-        after = runs.select("row", (F.col("at") - length).alias("at"), F.col("a").alias("c"), F.col("b").alias("d"), F.col("size").alias("more"))
-        longer = runs.join(after, ["row", "at"]).select("row", "at", name(1, "a", "c").alias("a"), name(2, "b", "d").alias("b"), (F.col("size") + F.col("more")).alias("size"))
-        runs, length = stored(_groups(longer), "line-runs"), 2 * length
-    if not found:
-        return lines.select("row", F.lit(0).alias("start"), F.lit(0).alias("end")).limit(0)
-    spans = reduce(DataFrame.union, found).groupBy("row", "at").agg(F.max("end").alias("end"))
+    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), F.length(line).alias("size"), name(1, line).alias("a"), name(2, line).alias("b")))
+
+    def run_from(line: Column, onward: Column) -> Column:
+        """The shortest run of ``line`` and those after it in ``onward``; edge is its last line."""
+        alone = F.struct(line["size"].alias("size"), line["at"].alias("edge"), line["a"].alias("a"), line["b"].alias("b"))
+        longer = lambda run, new: F.struct(
+            (run["size"] + new["size"]).alias("size"), new["at"].alias("edge"),
+            *[name(seed, run[x], new[x], new["at"] - line["at"]).alias(x) for seed, x in ((3, "a"), (4, "b"))],
+        )
+        joined = F.aggregate(onward, alone, lambda run, new: F.when(run["size"] >= least, run).otherwise(longer(run, new)))
+        return F.when(line["size"] >= least, alone).otherwise(joined)
+
+    def runs(full: Column, n_lines: Column) -> Column:
+        """Those of the lines that are not empty, of which ``least`` are always enough."""
+
+        def at_line(line: Column, i: Column) -> Column:
+            before = line["at"] - F.coalesce(F.get(full, i - 1)["at"], F.lit(-1)) - 1
+            after = F.coalesce(F.get(full, i + 1)["at"], n_lines) - line["at"] - 1
+            first = F.greatest(i - least, F.lit(0))
+            down = run_from(line, F.slice(full, i + 2, F.lit(max(least, 1))))
+            up = run_from(line, F.reverse(F.slice(full, first + 1, i - first)))
+            place = lambda run, at, end, blanks: F.struct(run["size"].alias("size"), at.alias("at"), (end + 1).alias("end"), run["a"].alias("a"), run["b"].alias("b"), blanks.alias("blanks"))
+            both = F.transform(F.array(down), lambda run: place(run, line["at"], run["edge"], -before))
+            # A line that is long enough alone is its own shortest run in both directions.
+            other = F.transform(F.array(up), lambda run: place(run, run["edge"], line["at"], after))
+            return F.when((line["size"] >= least) & (after == 0), both).otherwise(F.concat(both, other))
+
+        return F.filter(F.flatten(F.transform(full, at_line)), lambda run: run["size"] >= least)
+
+    # Values that are used for every line are bound to a name, or they would be made anew for each.
+    full = lambda lines: F.filter(lines, lambda line: line["size"] >= min(least, 1))
+    bound = F.transform(F.array(lines), lambda lines: F.struct(full(lines).alias("full"), F.size(lines).alias("n")))
+    return F.flatten(F.transform(bound, lambda x: runs(x["full"], x["n"])))
+
+
+def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
+    """(row, start, end): the maximal runs of lines to remove from ``texts`` (row, text)."""
+    runs = texts.filter("text IS NOT NULL").select("row", F.inline(_shortest_runs(F.col("text"), least)))
+    runs = runs.select("row", "at", "end", "a", "b", F.explode(F.sequence(F.lit(0), "blanks")).alias("more"))
+    runs = runs.select("row", (F.col("at") + F.least("more", F.lit(0))).alias("at"), (F.col("end") + F.greatest("more", F.lit(0))).alias("end"), "a", "b", "more")
+    runs, names, place = stored(runs, "line-runs"), ["a", "b", "more"], F.struct("row", "at")
+    groups = runs.groupBy(*names).agg(F.count("*").alias("copies"), F.min(place).alias("first")).filter("copies > 1")
+    groups = stored(groups, "line-groups")  # joins split a hot key only between plain exchanges
+    spans = runs.join(groups, names).filter(place != F.col("first")).groupBy("row", "at").agg(F.max("end").alias("end"))
     order = Window.partitionBy("row").orderBy("at")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", F.coalesce((F.col("at") > reach).cast("int"), F.lit(1)))
@@ -52,8 +77,7 @@ def _cleaned(documents: DataFrame, least: int, id_column: str, text_column: str)
     """(doc, text, n_lines, n_removed): every input row with its new text."""
     keyed = documents.select(row_id(documents, id_column, text_column).alias("row"), apart(documents, text_column).alias("doc"), documents[text_column].alias("text"))
     text = F.col("text")
-    lines = keyed.select("row", F.posexplode_outer(F.split(text, "\n")).alias("at", "line")).filter("line IS NOT NULL")
-    gaps = repeated_runs(lines, least).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    gaps = repeated_runs(keyed.select("row", "text"), least).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
     joined = keyed.join(gaps, "row", "left").withColumn("lines", F.split(text, "\n"))
     # What stays lies between one run's end and the next one's start.
     starts = F.concat(F.array(F.lit(0)), F.col("runs.end"))
@@ -71,9 +95,8 @@ def _cleaned(documents: DataFrame, least: int, id_column: str, text_column: str)
 def remove_repeated_lines(documents: DataFrame, least: int = 40, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove lines that repeat an earlier run of lines.
 
-    A line goes if it lies in a run of 1, 2, 4, 8... lines, of ``least`` characters or
-    more together, that also begins earlier: in a text with a lesser id, or further up in
-    the same one. So the first copy of every line stays, and short lines that recur by
+    A line goes if it lies in a run of lines, of ``least`` characters or more together,
+    that also begins earlier: in a text with a lesser id, or further up in the same one. So the first copy of every line stays, and short lines that recur by
     chance stay too. Returns one row per input row: id, n_lines, n_removed and text. A NULL
     text stays NULL and has no lines. Repeated rows are one text that is given several
     times, and keep the same lines. Other columns are ignored."""

@@ -155,6 +155,24 @@ def test_repeated_lines(documents):
     }
 
 
+def test_repeated_runs_of_any_length(documents):
+    three, long = "\n".join(c * 15 for c in "abc"), "\n".join(["d" * 50, "e" * 5, "f" * 5])
+    got = by_id(line_dedup.remove_repeated_lines(documents([three, f"x\n{three}\ny", long, f"{long}\nz"])), "text")
+    assert got == {0: (three,), 1: ("x\ny",), 2: (long,), 3: ("z",)}
+    # Every run of lines against every earlier one.
+    dice = random.Random(11)
+    texts = [[dice.choice(["", "a", "bb", "ccc", "dddddd", "e" * 9]) for _ in range(dice.randint(1, 14))] for _ in range(60)]
+    seen, want = set(), {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for start in range(len(lines)):
+            runs = [(end, tuple(lines[start:end])) for end in range(start + 1, len(lines) + 1)]
+            gone |= {at for end, run in runs if run in seen and sum(map(len, run)) >= 8 for at in range(start, end)}
+            seen |= {run for _, run in runs}
+        want[i] = (len(gone), "\n".join(line for at, line in enumerate(lines) if at not in gone))
+    assert by_id(line_dedup.remove_repeated_lines(documents(["\n".join(lines) for lines in texts]), least=8), "n_removed", "text") == want
+
+
 def test_repeated_rows_with_many_lines(spark, documents):
     # Every round of doubling joins a text's lines with each other, which must not multiply repeated rows.
     long = "\n".join(prose(i, 12) for i in range(20))
