@@ -22,7 +22,7 @@ from tessera.llm.tables import read_documents, stored
 from tessera.llm.text import BYTE_VALUES, Words, blocks, hashes_of_ranges
 
 #: The statistics compared, each with the spread below which differences don't count.
-FEATURES = {"word_size": 0.08, "symbols": 0.03, "repeated_lines": 0.2, "repeated_words": 0.08, "capitals": 0.05}
+FEATURES = {"word_size": 0.08, "symbols": 0.03, "repeated_lines": 0.06, "repeated_words": 0.08, "capitals": 0.05}
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = np.isin(np.arange(256), np.arange(65, 91))
 #: Estimates start from just over half of the texts, so that any lesser part may be junk.
@@ -92,7 +92,8 @@ def _features() -> dict[str, Column]:
     return {
         "word_size": F.log1p(F.col("word_chars") / F.greatest("n_words", F.lit(1))),
         "symbols": share("n_symbols", "word_chars"),
-        "repeated_lines": share("n_dup_lines", "n_lines"),
+        # Without the root, mostly repeated lines are far from the few that short texts often have.
+        "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeated_words": share("n_repeat_words", "n_words"),
         "capitals": share("n_capitals", "word_chars"),
     }

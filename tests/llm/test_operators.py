@@ -122,6 +122,13 @@ def test_outliers_in_partly_spam_and_small_groups(spark):
     assert {i for i, (kept,) in got.items() if not kept} == {*range(60, 100), 101, 102}
 
 
+def test_mostly_repeated_lines_are_outlying(documents):
+    # Made-up junk: two one-word lines again and again, between lines that differ.
+    junk = "\n".join(f"{prose(200 + i, 3)}\nabc\nfed" for i in range(20))
+    got = by_id(quality_rules.apply_rules(documents([prose(i, 80 + i) for i in range(60)] + [junk])), "base_failed", "kept")
+    assert got == {i: (False, i < 60) for i in range(61)}
+
+
 def test_repeated_passages(documents):
     shared, twice = prose(3, 40), prose(4, 35)
     texts = [f"a {shared} b", f"{shared}\n\nc d", f"{twice} e {twice}", prose(3, 34), prose(7, 200), None, "u " * 50]
