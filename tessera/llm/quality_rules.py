@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_documents, stored
-from tessera.llm.text import BYTE_VALUES, Words, blocks, hashes_of_ranges
+from tessera.llm.text import Words, blocks, hashes_of_ranges, hashes_of_runs
 
 #: The statistics compared, each with the spread below which differences don't count.
 FEATURES = {"word_size": 0.08, "symbols": 0.03, "repeated_lines": 0.06, "repeated_words": 0.08, "capitals": 0.05}
@@ -56,7 +56,7 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     inside = np.cumsum(inside)[:-1] > 0
     # Words in three-word windows that the text has twice or more.
     texts, starts = words.texts(), np.flatnonzero(words.room() >= 3)
-    often, _ = _repeats(hashes_of_ranges(words.hashes(), starts, starts + 3), texts[starts])
+    often, _ = _repeats(hashes_of_runs(words.hashes(), 3)[starts], texts[starts])
     covered = np.zeros(len(words.starts) + 3, bool)
     for i in range(3):
         covered[starts[often] + i] = True
@@ -68,7 +68,7 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     ends = np.sort(np.concatenate((offsets[1:], breaks)))
     full = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, line_starts)
     line_starts, ends, line_texts = line_starts[full], ends[full], line_texts[full]
-    _, again = _repeats(hashes_of_ranges(BYTE_VALUES[data], line_starts, ends), line_texts)
+    _, again = _repeats(hashes_of_ranges(data, line_starts, ends), line_texts)
     total = lambda index, flags: np.bincount(index[flags], minlength=n)
     return [np.diff(words.first), per_text(inside & characters), per_text(SYMBOLS[data]), total(line_texts, again), total(texts, covered[: len(texts)]), np.bincount(line_texts, minlength=n), per_text(CAPITALS[data])]
 

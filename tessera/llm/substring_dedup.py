@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import apart, read_documents, stored, together
-from tessera.llm.text import Words, blocks, hashes_of_ranges
+from tessera.llm.text import Words, blocks, hashes_of_runs
 
 
 def _over_next(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -35,13 +35,13 @@ class Windows:
 
     def __init__(self, words: Words, width: int):
         self.words, self.width, half = words, width, (width + 1) // 2
-        hashes, room, at = words.hashes(), words.room(), np.arange(len(words.starts))
+        hashes, room = words.hashes(), words.room()
         self.whole = room >= width
-        self.hash = np.zeros(len(at), np.uint64)
-        self.hash[self.whole] = hashes_of_ranges(hashes, at[self.whole], at[self.whole] + width)
-        self.half = np.full(len(at), np.iinfo(np.uint64).max)
+        self.hash = np.zeros(len(hashes), np.uint64)
+        self.hash[self.whole] = hashes_of_runs(hashes, width)[self.whole]
+        self.half = np.full(len(hashes), np.iinfo(np.uint64).max)
         fits = room >= half
-        self.half[fits] = hashes_of_ranges(hashes, at[fits], at[fits] + half) >> np.uint64(1)
+        self.half[fits] = hashes_of_runs(hashes, half)[fits] >> np.uint64(1)
         #: For each window, the least hash of a half window inside it.
         self.least = np.where(self.whole, _over_next(np.minimum, self.half, width - half + 1), 0)
         reach = _over_next(np.maximum, self.least[::-1], width - half + 1)[::-1]

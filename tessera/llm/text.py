@@ -1,8 +1,8 @@
 """Words of many texts at once, as numpy arrays over their UTF-8 bytes.
 
 Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return. A word's 64-bit hash is a polynomial over random values of its bytes,
-read off running sums, so no Python code runs per word.
+carriage return. Hashes have 64 bits and are made for all words at once, so no Python code
+runs per word.
 """
 
 from __future__ import annotations
@@ -11,17 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes of text that are handled at once; a longer text is handled alone.
 BLOCK_BYTES = 1 << 20
 
-_random = np.random.default_rng(20240229)
-BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15 | 3
-
-
 def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write bytes: printable ones as themselves and the
     rest, in order, as characters from 256 on."""
@@ -37,31 +33,37 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+#: Longer byte ranges are hashed one by one.
+LONG_RANGE = 1 << 12
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The base's powers 0 to n and their inverses, modulo 2**64."""
-    size = max(1 << 16, 1 << n.bit_length())
-    if size not in _powers:
-        inverse = pow(_BASE, -1, 1 << 64)
-        tables = []
-        for base in (_BASE, inverse):
-            powers = np.full(size, base, np.uint64)
-            powers[0] = 1
-            tables.append(np.multiply.accumulate(powers))
-        if size > 1 << 21:
-            return tables[0], tables[1]
-        _powers[size] = (tables[0], tables[1])
-    return _powers[size]
+def hashes_of_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes data[start:end], taken in eight at a time and mixed after each step."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    found, lengths = mixed((ends - starts).astype(np.uint64)), ends - starts
+    left, at = np.flatnonzero((lengths > 0) & (lengths <= LONG_RANGE)), 0
+    while len(left):
+        rest = np.minimum(lengths[left] - at, 8)
+        found[left] = mixed(found[left] * _SPREAD ^ (eights[starts[left] + at] & masks[rest]))
+        at += 8
+        left = left[lengths[left] > at]
+    for i in np.flatnonzero(lengths > LONG_RANGE).tolist():
+        found[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]])
+    return found
 
 
-def hashes_of_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the sequences values[start:end]; equal sequences have equal hashes."""
-    powers, inverses = _power_tables(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[: len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+def hashes_of_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width`` values from each place on, by doubling. They are of no use
+    where fewer values are left."""
+    runs, have = hashes, 1
+    while have < width:
+        step = min(have, width - have)
+        longer = runs * _SPREAD
+        longer[: max(len(runs) - step, 0)] ^= runs[step:]
+        runs, have = mixed(longer), have + step
+    return runs
 
 
 class Words:
@@ -84,7 +86,7 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
 
     def hashes(self) -> np.ndarray:
-        return hashes_of_ranges(BYTE_VALUES[self.data], self.starts, self.ends)
+        return hashes_of_ranges(self.data, self.starts, self.ends)
 
     def texts(self) -> np.ndarray:
         """For each word, the number of its text."""
