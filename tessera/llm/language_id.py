@@ -21,7 +21,10 @@ from tessera.llm.tables import apart, read_documents, together
 UNKNOWN = "und"
 #: Trigrams are counted in so many cells.
 CELLS = 4096
-#: More labels than there are languages point to a wrong column.
+#: A text is in a known language if its trigrams are at most so much less likely there than by
+#: chance, as a logarithm. One odd word may be a little so, other languages are by far.
+LEAST_LIKENESS = -1.0
+#: The labels of most texts that are learned. More than there are languages point to errors.
 MOST_LANGUAGES = 1000
 
 _LETTERS = np.arange(256, dtype=np.int64)
@@ -53,11 +56,9 @@ def learn(examples: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * CELLS), pa.array(np.arange(CELLS, dtype=np.int32)), pa.array(found)], ["lang", "cell", "n"])
 
     rows = examples.filter("text IS NOT NULL AND lang IS NOT NULL").select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    counts = rows.mapInArrow(run, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
-    found = counts.limit(MOST_LANGUAGES * CELLS + 1).toPandas()
-    languages = sorted(found["lang"].unique())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages in the examples")
+    languages = sorted(row["lang"] for row in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect())
+    counts = rows.filter(F.col("lang").isin(languages)).mapInArrow(run, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    found = counts.toPandas()
     table = np.full((len(languages), CELLS), 0.5)
     table[found["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(np.int64), found["cell"].to_numpy()] += found["n"].to_numpy()
     return languages, table / table.sum(1, keepdims=True)
@@ -76,10 +77,11 @@ def shares(counts: np.ndarray, chances: np.ndarray, rounds: int = 50) -> tuple[n
     return mix, float(counts @ np.log(mix @ chances))
 
 
-def mixture(text: str, languages: list[str], chances: np.ndarray, logs: np.ndarray) -> dict[str, float]:
-    """The text's languages and their shares, or nothing if it has no letter."""
+def mixture(text: str, languages: list[str], chances: np.ndarray, logs: np.ndarray) -> tuple[dict[str, float], float]:
+    """The text's languages and their shares, or nothing if it has no letter; and how much
+    likelier a trigram is in them than by chance, as a logarithm."""
     if not languages or not any(map(str.isalpha, text)):
-        return {}
+        return {}, 0.0
     counts = trigrams(text.encode())
     cells = np.flatnonzero(counts)
     counts = counts[cells]
@@ -99,15 +101,19 @@ def mixture(text: str, languages: list[str], chances: np.ndarray, logs: np.ndarr
         if better - fit <= penalty:
             break
         chosen, mix, fit = [*chosen, new], more, better
-    return {languages[i]: float(share) for i, share in sorted(zip(chosen, mix), key=lambda pair: -pair[1])}
+    found = {languages[i]: float(share) for i, share in sorted(zip(chosen, mix), key=lambda pair: -pair[1])}
+    return found, fit / float(counts.sum()) + float(np.log(CELLS))
 
 
 def identify(documents: DataFrame, examples: DataFrame, text_column: str = "text", keep_text: bool = False) -> DataFrame:
     """The other columns of ``documents`` as a struct ``doc``, with ``keep_text`` the text, then lang_pred (the language with
-    the largest share), score (that share) and languages (all that were found).
+    the largest share), score (that share), languages (all that were found) and likeness (how
+    much likelier the text's trigrams are in them than by chance, as a logarithm).
 
     ``examples`` has text and lang. A text that is NULL or has no letter is ``und`` with
-    score 0, as are all if there are no examples. Nothing but the text is looked at."""
+    score 0, as are all if there are no examples. Nothing but the text is looked at, so
+    repeated rows get equal results. Between languages that fit equally well, the first in
+    the alphabet wins."""
     languages, chances = learn(examples)
     logs = np.log(chances)
 
@@ -116,15 +122,15 @@ def identify(documents: DataFrame, examples: DataFrame, text_column: str = "text
             found = []
             for at in range(0, batch.num_rows, 256):
                 found += [mixture(text or "", languages, chances, logs) for text in batch.column(1).slice(at, 256).to_pylist()]
-            best = [next(iter(mix.items()), (UNKNOWN, 0.0)) for mix in found]
+            best = [next(iter(mix.items()), (UNKNOWN, 0.0)) for mix, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: 1 + keep_text], pa.array([lang for lang, _ in best], pa.string()), pa.array([min(1.0, share) for _, share in best], pa.float64()), pa.array([list(mix) for mix in found], pa.list_(pa.string()))],
-                [*["doc", "text"][: 1 + keep_text], "lang_pred", "score", "languages"],
+                [*batch.columns[: 1 + keep_text], pa.array([lang for lang, _ in best], pa.string()), pa.array([min(1.0, share) for _, share in best], pa.float64()), pa.array([list(mix) for mix, _ in found], pa.list_(pa.string())), pa.array([likeness for _, likeness in found], pa.float64())],
+                [*["doc", "text"][: 1 + keep_text], "lang_pred", "score", "languages", "likeness"],
             )
 
     rows = documents.select(apart(documents, text_column).alias("doc"), documents[text_column].cast("string").alias("text"))
     text = "text string, " if keep_text else ""
-    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, {text}lang_pred string, score double, languages array<string>")
+    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, {text}lang_pred string, score double, languages array<string>, likeness double")
 
 
 def held_out(documents: DataFrame):
@@ -141,6 +147,8 @@ def run_identify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that is known."""
+    """Documents in languages that the labelled ones teach: those whose likeness is
+    LEAST_LIKENESS or more. NULL texts, those without a letter and those in other languages
+    go. Repeated rows stay repeated; without a single label, nothing stays."""
     found = identify(docs, docs.filter(~held_out(docs)), keep_text=True)
-    return together(docs, found.filter(F.col("lang_pred") != UNKNOWN))
+    return together(docs, found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("likeness") >= LEAST_LIKENESS)))

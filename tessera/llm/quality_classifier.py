@@ -27,19 +27,21 @@ WIDTH = 1 << 18
 SAMPLE = 20_000
 #: A hostile word occurs in so many texts marked as toxic, and in few others.
 HOSTILE_TEXTS, HOSTILE_SHARE = 5, 0.9
-#: The most hostile words that are kept, those in most toxic texts first.
-HOSTILE_WORDS = 10_000
+#: So many labelled texts at most teach hostile words, chosen by a hash of their ids.
+EXAMPLES = 100_000
+#: A common word is in so many of a language's texts. A language has at least so many of all.
+COMMON_SHARE, LANGUAGE_SHARE = 0.06, 0.001
 #: Texts are good, junk or toxic.
 KINDS = 3
 
 
 def hostile_words(examples: DataFrame) -> list[str]:
-    """Words that mark the toxic texts of ``examples`` (text, toxic)."""
+    """All words that mark the toxic texts of ``examples`` (text, toxic)."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     counts = examples.filter("text IS NOT NULL AND toxic IS NOT NULL").select("toxic", F.explode(words).alias("word")).groupBy("word")
     counts = counts.agg(F.sum((F.col("toxic") == 1).cast("long")).alias("toxic"), F.count("*").alias("n"))
     marked = counts.filter((F.col("word") != "") & (F.col("toxic") >= HOSTILE_TEXTS) & (F.col("toxic") >= HOSTILE_SHARE * F.col("n")))
-    return [row["word"] for row in marked.orderBy(F.desc("toxic"), "word").limit(HOSTILE_WORDS).collect()]
+    return [row["word"] for row in marked.select("word").collect()]
 
 
 def votes() -> dict[str, Column]:
@@ -114,17 +116,19 @@ def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 60) -> tuple[np.
     return weights, bias
 
 
-def classify(documents: DataFrame, examples: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def classify(documents: DataFrame, examples: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """Score every text: 1 for good, 0 for junk or toxic.
 
     ``examples`` has text and toxic (0 or 1); its toxic texts teach one of the labellers
-    its words, and no other labels are used. Returns one row per input row: id, weak_label
+    its words, and no other labels are used. There should be EXAMPLES at most, as their words
+    are sent to every task. ``lang_column``, where there is one, tells whose common words
+    running text is made of. Returns one row per input row: id, weak_label
     (the labellers' joint probability that it is good), score (the scorer's) and kept,
     which is whether both reach a half. A NULL or empty text scores like one without words.
     Without examples nothing counts as hostile. Repeated rows count each, and other columns
     are ignored."""
     hostile = frozenset(hostile_words(examples))
-    common = frozenset(common_words(documents, text_column))
+    common = frozenset(common_words(documents, text_column, lang_column))
     shape_names = [*COUNTS, "n_stops", "n_common", "n_hostile"]
 
     def shapes(batch: pa.RecordBatch, at: int) -> Iterator[tuple[int, str, dict[str, int]]]:
@@ -176,15 +180,31 @@ def classify(documents: DataFrame, examples: DataFrame, id_column: str = "doc_id
     return voted.select("id", "pattern", "cells").mapInArrow(judge, f"id {kind}, weak_label double, score double, kept boolean")
 
 
-def common_words(documents: DataFrame, text_column: str, most: int = 400) -> list[str]:
-    """The corpus's commonest words, that running text of any kind is held together by."""
-    words = F.split(F.lower(text_column), r"[^\p{L}]+")
-    counts = documents.select(F.explode(F.array_distinct(words)).alias("word")).filter("word <> ''").groupBy("word").count()
-    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+def common_words(documents: DataFrame, text_column: str, lang_column: str = "lang") -> list[str]:
+    """The words that running text of any language is held together by: those in COMMON_SHARE
+    of its texts. The few labels on less than LANGUAGE_SHARE of all texts are no languages."""
+    lang = F.col(lang_column).cast("string") if lang_column in documents.columns else F.lit(None).cast("string")
+    texts = documents.select(F.coalesce(lang, F.lit("")).alias("lang"), F.col(text_column).cast("string").alias("text"))
+    sizes = texts.groupBy("lang").count().orderBy(F.desc("count")).limit(int(1 / LANGUAGE_SHARE)).collect()
+    total = sum(row["count"] for row in sizes)
+    least = {row["lang"]: COMMON_SHARE * row["count"] for row in sizes if row["count"] >= LANGUAGE_SHARE * total}
+    if not least:
+        return []
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
+    counts = texts.filter(F.col("lang").isin(list(least))).select("lang", words).filter("word <> ''").groupBy("lang", "word").count()
+    limit = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[F.col("lang")]
+    return [row["word"] for row in counts.filter(F.col("count") >= limit).select("word").distinct().collect()]
+
+
+def some_examples(documents: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> DataFrame:
+    """(text, toxic) of ``most`` labelled documents at most. Their ids are few enough to be
+    sent to the texts, which stay where they are."""
+    marked = labels.select("doc_id", "toxic").filter("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("text", "toxic")
 
 
 def run_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score."""
     documents = read_documents(spark, tables_dir)
-    marked = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    return classify(documents, documents.select("doc_id", "text").join(marked, "doc_id")).withColumnRenamed("id", "doc_id")
+    examples = some_examples(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return classify(documents, examples).withColumnRenamed("id", "doc_id")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import apart, read_documents, stored, together
-from tessera.llm.text import Words, blocks, hashes_of_runs
+from tessera.llm.text import Words, blocks, hashes_of_runs, mixed
 
 
 def _over_next(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -36,7 +36,7 @@ class Windows:
     def __init__(self, words: Words, width: int):
         self.words, self.width, half = words, width, (width + 1) // 2
         hashes, room = words.hashes(), words.room()
-        self.whole = room >= width
+        self.hashes, self.whole = hashes, room >= width
         self.hash = np.zeros(len(hashes), np.uint64)
         self.hash[self.whole] = hashes_of_runs(hashes, width)[self.whole]
         self.half = np.full(len(hashes), np.iinfo(np.uint64).max)
@@ -47,13 +47,19 @@ class Windows:
         reach = _over_next(np.maximum, self.least[::-1], width - half + 1)[::-1]
         self.chosen = fits & (reach == self.half)
 
+    def check(self) -> np.ndarray:
+        """A second hash of each window, so that different ones can't be taken for equal."""
+        return hashes_of_runs(mixed(self.hashes ^ np.uint64(1)), self.width)
 
-def _counted(key: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+
+def _counted(key: np.ndarray, hashes: np.ndarray, checks: np.ndarray) -> pa.RecordBatch:
     """One row for each text's key and hash, with the number of places."""
-    order = np.lexsort((hashes, key))
-    key, hashes = key[order], hashes[order]
-    first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (hashes[1:] != hashes[:-1]))) if len(key) else np.array([], int)
-    return pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(hashes[first].view(np.int64)), pa.array(np.diff(first, append=len(key)).astype(np.int32))], ["key", "hash", "n"])
+    order = np.lexsort((checks, hashes, key))
+    columns = [column[order] for column in (key, hashes.view(np.int64), checks.view(np.int64))]
+    new = np.ones(len(key), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    first = np.flatnonzero(new)
+    return pa.RecordBatch.from_arrays([*(pa.array(column[first]) for column in columns), pa.array(np.diff(first, append=len(key)).astype(np.int32))], ["key", "hash", "check", "n"])
 
 
 def _members(batch: pa.RecordBatch, column: str, row: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,9 +75,11 @@ def _among(rows: np.ndarray, hashes: np.ndarray, known_rows: np.ndarray, known:
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
-    """(key, hashes): each text's windows that occur at two or more places in all."""
-    often = windows.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash")
-    return windows.select("key", "hash").join(often, "hash").groupBy("key").agg(F.collect_list("hash").alias("hashes"))
+    """(key, hashes, firsts): each text's windows that occur at two or more places in all,
+    and those of them that no text with a lesser key has."""
+    often = windows.groupBy("hash", "check").agg(F.sum("n").alias("n"), F.min("key").alias("first")).filter("n > 1").drop("n")
+    found = windows.select("key", "hash", "check").join(often, ["hash", "check"]).groupBy("key")
+    return found.agg(F.collect_list("hash").alias("hashes"), F.collect_list(F.when(F.col("key") == F.col("first"), F.col("hash"))).alias("firsts"))
 
 
 def remove_repeats(documents: DataFrame, width: int = 35, id_column: str = "doc_id", text_column: str = "text", finish: Callable[[bytes], bytes] | None = None) -> DataFrame:
@@ -89,8 +97,9 @@ def remove_repeats(documents: DataFrame, width: int = 35, id_column: str = "doc_
     return found.select(F.col("doc")[id_column].alias("id"), "n_words", "n_removed", "text")
 
 
-def _cleaned(documents: DataFrame, width: int, id_column: str, text_column: str, finish: Callable[[bytes], bytes] | None = None) -> DataFrame:
-    """(doc, n_words, n_removed, text): every input row with its new text."""
+def _cleaned(documents: DataFrame, width: int, id_column: str, text_column: str, finish: Callable[[bytes], bytes] | None = None, keep_first: bool = False) -> DataFrame:
+    """(doc, n_words, n_removed, text): every input row with its new text. With
+    ``keep_first``, each window's first copy stays: that in the text with the least id."""
     # Texts whose keys happen to be equal only share their lists of repeated windows.
     key = F.coalesce(documents[id_column].try_cast("long"), F.xxhash64(documents[id_column]))
     rows = documents.select(key.alias("key"), apart(documents, text_column).alias("doc"), documents[text_column].cast("string").alias("text"))
@@ -101,7 +110,7 @@ def _cleaned(documents: DataFrame, width: int, id_column: str, text_column: str,
             for row, end, data, offsets in blocks(batch.column("text")):
                 words = Words(data, offsets)
                 windows = Windows(words, width)
-                yield _counted(keys[row:end][words.texts()[windows.chosen]], windows.half[windows.chosen])
+                yield _counted(keys[row:end][words.texts()[windows.chosen]], windows.half[windows.chosen], np.zeros(int(windows.chosen.sum()), np.uint64))
 
     def doubled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +121,7 @@ def _cleaned(documents: DataFrame, width: int, id_column: str, text_column: str,
                 known, of_row = _members(batch, "hashes", row, end)
                 texts = words.texts()
                 open_ = windows.whole & _among(texts, windows.least, of_row, known)
-                yield _counted(keys[row:end][texts[open_]], windows.hash[open_])
+                yield _counted(keys[row:end][texts[open_]], windows.hash[open_], windows.check()[open_])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,6 +132,13 @@ def _cleaned(documents: DataFrame, width: int, id_column: str, text_column: str,
                 if len(known):
                     windows = Windows(words, width)
                     at = np.flatnonzero(windows.whole & _among(words.texts(), windows.hash, of_row, known))
+                    if keep_first:
+                        here, texts_at = windows.hash[at], words.texts()[at]
+                        kept, kept_row = _members(batch, "firsts", row, end)
+                        order = np.lexsort((at, here, texts_at))
+                        again = np.zeros(len(at), bool)  # the text has had this window before
+                        again[order[1:]] = (here[order][1:] == here[order][:-1]) & (texts_at[order][1:] == texts_at[order][:-1])
+                        at = at[again | ~_among(texts_at, here, kept_row, kept)]
                     np.add.at(gone, at, 1)
                     np.add.at(gone, at + width, -1)
                 gone = np.cumsum(gone)[:-1] > 0
@@ -145,10 +161,12 @@ def _cleaned(documents: DataFrame, width: int, id_column: str, text_column: str,
                     texts.append(finish(b" ".join(split)).hex())
                 yield pa.RecordBatch.from_arrays([batch.column("doc").slice(row, end - row), pa.array(np.diff(words.first).astype(np.int64)), pa.array(removed.astype(np.int64)), pa.array(texts, pa.string())], ["doc", "n_words", "n_removed", "text"])
 
-    counted = "key long, hash long, n int"
+    counted = "key long, hash long, check long, n int"
     kind = rows.schema["doc"].dataType.simpleString()
-    halves = stored(_repeated(rows.mapInArrow(chosen, counted)), "repeated-half-windows")
+    halves = stored(_repeated(rows.mapInArrow(chosen, counted)).drop("firsts"), "repeated-half-windows")
     wholes = _repeated(rows.join(halves, "key").mapInArrow(doubled, counted))
+    if not keep_first:
+        wholes = wholes.drop("firsts")
     return rows.join(wholes, "key", "left").mapInArrow(cleaned, f"doc {kind}, n_words long, n_removed long, text string")
 
 
@@ -163,6 +181,10 @@ def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of 35 words or more that recur; those left empty go."""
-    found = _cleaned(docs, 35, "doc_id", "text").filter("n_removed = 0 OR n_removed < n_words")
+    """Every passage of 35 words or more stays in one place: in the document with the least
+    doc_id, where it stands first. Further copies go, and documents that are left without a word.
+
+    NULL and empty texts stay. Rows with equal ids count as one document between them, so
+    each keeps a passage that they share. No documents, no rows."""
+    found = _cleaned(docs, 35, "doc_id", "text", keep_first=True).filter("n_removed = 0 OR n_removed < n_words")
     return together(docs, found)
