@@ -28,7 +28,7 @@ SAMPLE = 20_000
 #: A hostile word occurs in so many texts marked as toxic, and in few others.
 HOSTILE_TEXTS, HOSTILE_SHARE = 5, 0.9
 #: So many labelled texts at most teach hostile words, chosen by a hash of their ids.
-EXAMPLES = 100_000
+EXAMPLES = 50_000
 #: A common word is in so many of a language's texts. A language has at least so many of all.
 COMMON_SHARE, LANGUAGE_SHARE = 0.06, 0.001
 #: Texts are good, junk or toxic.
