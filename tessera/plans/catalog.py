@@ -234,6 +234,18 @@ def run_catalog_product_changes(spark: SparkSession, tables_dir: str) -> DataFra
     return product_changes(spark, _built(spark, tables_dir))
 
 
+def merge_products(spark: SparkSession, path: str, products: DataFrame) -> int | None:
+    """Bring the catalog up to date with the product table, as one new version."""
+    return versioned.merge(spark, path, products.select(*CATALOG_COLUMNS), "product_id")
+
+
+def run_catalog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog after it has taken over the names and prices of the product table."""
+    path = _built(spark, tables_dir)
+    merge_products(spark, path, read_table(spark, tables_dir, "products"))
+    return versioned.snapshot(spark, path)
+
+
 # ------------------------------------------------------------ the bronze program
 
 # The row the bronze program appends, as (product_id, product_name, price).
@@ -291,6 +303,16 @@ SELECT product_id, product_name, price FROM snap WHERE version = (SELECT MAX(ver
 
 CATALOG_BUILD_SQL = CATALOG_CURRENT_SQL
 
+CATALOG_MERGE_SQL = f"""
+WITH {_LIVES_SQL},
+latest AS (SELECT product_id, product_name, price FROM snap WHERE version = (SELECT MAX(version) FROM ver))
+SELECT l.product_id, CASE WHEN p.product_id IS NULL THEN l.product_name ELSE p.product_name END AS product_name,
+       CASE WHEN p.product_id IS NULL THEN l.price ELSE p.price END AS price
+FROM latest l LEFT JOIN products p USING (product_id)
+UNION ALL
+SELECT product_id, product_name, price FROM products WHERE product_id NOT IN (SELECT product_id FROM latest)
+"""
+
 CATALOG_AS_OF_SQL = f"""
 WITH {_LIVES_SQL}
 SELECT product_id, product_name, price FROM snap WHERE version = 3

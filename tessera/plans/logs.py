@@ -228,6 +228,13 @@ def _report_seconds(timestamp: Column) -> Column:
     return day.cast("double") * 86400 + clock + part(21, 2) / F.lit(100.0)
 
 
+def report_hundredths(timestamp: Column) -> Column:
+    """A report's time in hundredths of a second since 1970, as a whole number."""
+    part = lambda start, length: F.substring(timestamp, start, length).cast("long")
+    day = F.unix_date(F.to_date(F.substring(timestamp, 1, 10))).cast("long")
+    return ((day * 24 + part(12, 2)) * 60 + part(15, 2)) * 6000 + part(18, 2) * 100 + part(21, 2)
+
+
 def device_error_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per device, runs of error reports whose consecutive gaps are under
     ``gap_seconds``: session_start, session_end (report time texts) and reports.

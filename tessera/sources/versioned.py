@@ -286,6 +286,39 @@ def append(spark: SparkSession, path: str, rows: DataFrame, batch: int | None =
     return commit(spark, path, inserts=rows, batch=batch, operation="append")
 
 
+def merge(spark: SparkSession, path: str, source: DataFrame, key: str, batch: int | None = None) -> int | None:
+    """Update and insert by ``key`` as one new version (None if no row changes).
+
+    Every current row whose key is in ``source`` takes the source row's values, NULLs
+    included; several rows of one key all do. Source rows with a new key are added once,
+    and other rows stay. NULL is a key like any other. ``source`` must match the table's
+    schema and have each key once; a repeated key is a ``ValueError``, as it would be
+    unclear which of its rows holds."""
+    bounds = version_range(spark, path)
+    latest = bounds[1]
+    _guard_uncommitted(spark, path, latest)
+    _check_schema(spark, path, source)
+    if source.groupBy(key).count().where("count > 1").limit(1).count():
+        raise ValueError(f"the merged rows repeat a value of {key}")
+    rows = changes(spark, path, latest, bounds)
+    columns = _data_columns_of(rows)
+    old = _live_inserts(rows, columns, latest).select(F.struct(*columns).alias("__old"))
+    new = source.select(F.struct(*columns).alias("__new"))
+    both = old.join(new, F.col(f"__old.{key}").eqNullSafe(F.col(f"__new.{key}")), "right")
+    changed = both.where(~F.col("__old").eqNullSafe(F.col("__new")))
+    # A delete removes the rows that are like it from earlier versions, never its own version's.
+    removed = F.struct(F.lit(DELETE).alias(OP), F.col("__old").alias("row"))
+    added = F.struct(F.lit(INSERT).alias(OP), F.col("__new").alias("row"))
+    steps = changed.select(F.explode(F.when(F.col("__old").isNull(), F.array(added)).otherwise(F.array(removed, added))).alias("__step"))
+    batch_rows = steps.select(*[F.col(f"__step.row.{c}").alias(c) for c in columns], F.col(f"__step.{OP}").alias(OP))
+    version = latest + 1
+    inserted, deleted = _observed_write(batch_rows.withColumn(VERSION, F.lit(version).cast("bigint")), path, "append")
+    if inserted + deleted == 0:
+        return None
+    _write_history(spark, path, [(version, batch, "merge", inserted, deleted)])
+    return version
+
+
 def write_versions(
     spark: SparkSession, path: str, change_rows: DataFrame, history_rows: DataFrame
 ) -> None:
