@@ -20,9 +20,10 @@ def components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        # Minima are written before they are joined: only then can a hot node's rows be split.
+        least = stored(both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")), "least-neighbours")
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = stored(larger.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
         smaller = larger.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(smaller.union(least).distinct(), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
