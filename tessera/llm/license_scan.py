@@ -29,6 +29,9 @@ NOTICES = [
     ("redistribution and use in source and binary forms", "bsd"),
     ("permission to use copy modify and or distribute this software", "isc"),
     ("released into the public domain", "public-domain"),
+    ("apache license version 2", "apache"),
+    ("gnu gpl", "gpl"),
+    *[(f"spdx license identifier {name}", name) for name in ("apache", "bsd", "gpl", "isc", "lgpl", "mit", "mpl")],
 ]
 #: What separates words: ASCII other than digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

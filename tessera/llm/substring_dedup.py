@@ -78,6 +78,7 @@ def _repeated(windows: DataFrame) -> DataFrame:
     """(key, hashes, firsts): each text's windows that occur at two or more places in all,
     and those of them that no text with a lesser key has."""
     often = windows.groupBy("hash", "check").agg(F.sum("n").alias("n"), F.min("key").alias("first")).filter("n > 1").drop("n")
+    often = stored(often, "repeated-windows")  # joins split a hot key only between plain exchanges
     found = windows.select("key", "hash", "check").join(often, ["hash", "check"]).groupBy("key")
     return found.agg(F.collect_list("hash").alias("hashes"), F.collect_list(F.when(F.col("key") == F.col("first"), F.col("hash"))).alias("firsts"))
 

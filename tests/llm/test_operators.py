@@ -40,9 +40,26 @@ def test_license_phrases_and_places(documents):
     }
 
 
-@pytest.mark.parametrize("bits", [64, 2])
-def test_exact_duplicates(documents, bits):
-    # Two bits leave four numbers, so nearly every name needs its place in the sorted list.
+def test_notices_in_other_words(documents):
+    texts = ["Apache License Version 2.0, January 2004", "// SPDX-License-Identifier: MIT", "under the GNU GPL v3", "the apache helicopter has a license"]
+    got = by_id(license_scan.scan(documents(texts)), "n_base", "labels")
+    assert got == {0: (0, "apache"), 1: (0, "mit"), 2: (0, "gpl"), 3: (0, "")}
+
+
+def test_base_phrases_match_brute_force(documents):
+    dice = random.Random(5)
+    texts = ["".join(dice.choice(["CC", "by", "general", "public", "license", "all", "rights", "Reserved", "é"]) + dice.choice(" -\n") for _ in range(dice.randrange(60))) for _ in range(60)]
+    want = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        found = [(at, label) for phrase, label in license_scan.BASE for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()]
+        places = [at for at, _ in found]
+        want[i] = (len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in found})))
+    assert by_id(license_scan.scan(documents(texts)), "n_words", "n_base", "first_word", "last_word", "base_labels") == want
+
+
+@pytest.mark.parametrize("block", [1024, 7])
+def test_exact_duplicates(documents, block):
     long = prose(1, 2000)
     texts = ["a b", "ab", "a  b", "", None, " ", long, long.replace(" ", ""), long[:-1] + "z", "x" * 1024, "x" * 1025, long]
     groups = defaultdict(list)
@@ -52,7 +69,7 @@ def test_exact_duplicates(documents, bits):
     for key, ids in groups.items():
         keep = min(ids, key=lambda i: (-len(texts[i] or ""), i))
         want |= {i: (keep, len(ids), i == keep, hashlib.sha256(key.encode()).hexdigest()) for i in ids}
-    assert by_id(exact_dedup.exact_duplicates(documents(texts), bits=bits), "keep_id", "group_size", "kept", "text_sha256") == want
+    assert by_id(exact_dedup.exact_duplicates(documents(texts), block=block), "keep_id", "group_size", "kept", "text_sha256") == want
 
 
 def test_bpe_equals_the_tokenizer(documents):
