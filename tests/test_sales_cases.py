@@ -57,25 +57,17 @@ def test_seller_standings_four_five_totals_null_product_unknown_seller(spark):
     ], key=_key)
 
 
-MONTHLY = [(1, 1, "2020-07-07", 100), (1, 1, "2020-07-07", 50), (1, 2, "2020-08-07", 25),
-           (2, 1, "2020-09-07", 27), (3, 1, "2020-10-07", 27), (3, 2, "2020-10-07", 29),
-           (3, 3, "2020-11-07", 11), (3, 2, "2020-12-07", 29), (3, 3, "2020-06-07", 11),
-           (3, 2, "2020-05-07", 29), (3, 3, "2020-01-07", 11), (3, 3, "2020-03-07", 11)]
-
-
 def test_monthly_moving_average_and_cumulative(spark):
-    df = _sales(spark, MONTHLY)
+    df = _sales(spark, [(4, 1, "2022-02-03", 10), (4, 2, "2022-02-28", 6), (4, 1, "2022-03-01", 8), (4, 3, "2022-06-15", 30),
+                        (4, 1, "2022-07-31", 4), (5, 2, "2022-11-11", 9), (6, 1, "2021-01-05", 5), (6, 1, "2022-01-06", 7),
+                        (6, 3, "2022-12-24", 20)])
     got = {(r.product_id, r.month): (r.total_pieces_sold, r.running_avg_3_months)
            for r in sales.monthly_moving_average(df).collect()}
-    want = {(1, 7): (150, 150), (1, 8): (25, 87.5), (2, 9): (27, 27),
-            (3, 1): (11, 11), (3, 3): (11, 11), (3, 5): (29, 17), (3, 6): (11, 17),
-            (3, 10): (56, 32), (3, 11): (11, 26), (3, 12): (29, 32)}
-    assert got.keys() == want.keys()
-    for k, (total, avg) in want.items():
-        assert got[k][0] == total and got[k][1] == pytest.approx(avg)
+    # Months without sales don't count, so July's mean is over March, June and July.
+    assert got == {(4, 2): (16, 16), (4, 3): (8, 12), (4, 6): (30, 18), (4, 7): (4, 14), (5, 11): (9, 9),
+                   (6, 1): (12, 12), (6, 12): (20, 16)}
     cumulative = {(r.product_id, r.date.month): r.cumulative_sum for r in sales.cumulative_sales(df).collect()}
-    assert cumulative == {(1, 7): 150, (1, 8): 175, (2, 9): 27, (3, 1): 11, (3, 3): 22, (3, 5): 51,
-                          (3, 6): 62, (3, 10): 118, (3, 11): 129, (3, 12): 158}
+    assert cumulative == {(4, 2): 16, (4, 3): 24, (4, 6): 54, (4, 7): 58, (5, 11): 9, (6, 1): 12, (6, 12): 32}
 
 
 def test_calendar_moving_average_keeps_years_apart(spark):
@@ -87,54 +79,39 @@ def test_calendar_moving_average_keeps_years_apart(spark):
 
 
 def test_quarterly_totals(spark):
-    rows = [r for r in MONTHLY if r[2] != "2020-03-07"]
-    rows += [(3, 3, "2021-03-07", 11), (3, 2, "2021-01-07", 29), (3, 3, "2021-02-07", 11),
-             (3, 2, "2021-05-07", 29), (3, 3, "2021-05-07", 11), (3, 3, "2021-07-07", 11)]
-    df = _sales(spark, rows)
+    df = _sales(spark, [(1, 1, "2022-01-01", 3), (2, 1, "2022-03-31", 4), (1, 2, "2022-04-01", 5), (1, 1, "2022-12-31", 6),
+                        (3, 1, "2023-06-30", 8), (3, 2, "2023-10-01", 1), (1, 2, "2023-11-02", 2)])
     plain = sorted(tuple(r) for r in sales.quarterly_sales(df).collect())
-    assert plain == [(2020, 11, 40, 202, 96), (2021, 51, 40, 11, None)]
+    assert plain == [(2022, 7, 5, None, 6), (2023, None, 8, None, 3)]
     filled = sorted(tuple(r) for r in sales.quarterly_sales_filled(df).collect())
-    assert filled == [(2020, 11, 40, 202, 96), (2021, 51, 40, 11, 0)]
+    assert filled == [(2022, 7, 5, 0, 6), (2023, 0, 8, 0, 3)]
     single = sales.quarterly_sales(_sales(spark, [(1, 1, "2020-07-01", 3), (1, 1, "2020-08-01", None)]))
     assert [tuple(r) for r in single.collect()] == [(2020, None, None, 3, None)]
 
 
-# The small CSV sample of the sales application, row by row.
-JULY = [(7, 12), (1, 71), (7, 7), (7, 85), (9, 53), (7, 17), (3, 16), (5, 18), (5, 4), (3, 22), (2, 78),
-        (8, 42), (2, 65)]
-SAMPLE = [(0, 0, f"2020-07-0{d}", n) for d, n in JULY] + [
-    (p, s, "2020-07-02", 65) for p, s in [(0, 1), (0, 1), (1, 1), (1, 1), (0, 1), (0, 2), (3, 2), (3, 1),
-                                          (0, 1), (4, 1)]]
-PRICES = [22, 85, 109, 100, 49, 102, 101, 147, 85, 106, 147, 141, 66, 102]
-
-
 @pytest.fixture()
-def sample(spark):
-    s = _sales(spark, SAMPLE)
-    p = spark.createDataFrame([(i, f"product_{i}", x) for i, x in enumerate(PRICES)], PRODUCTS)
-    targets = {0: 2500000, 1: 1187414, 2: 938318, **{i: 1000 for i in range(3, 10)}}
-    return s, p, _sellers(spark, targets)
+def shop(spark):
+    """Three sellers and four products, one of them never sold."""
+    s = _sales(spark, [(10, 1, "2022-03-01", 10), (10, 1, "2022-03-01", 20), (10, 2, "2022-03-01", 4), (10, 3, "2022-03-02", 9),
+                       (11, 2, "2022-03-02", 6), (12, 3, "2022-03-02", 2), (12, 2, "2022-03-03", 2)])
+    p = spark.createDataFrame([(10, "tea", 5), (11, "pot", 20), (12, "cup", 7), (13, "tray", 100)], PRODUCTS)
+    return s, p, _sellers(spark, {1: 50, 2: 10, 3: 8})
 
 
-def test_sample_results(sample):
-    s, p, k = sample
+def test_shop_results(shop):
+    s, p, k = shop
     assert sorted(tuple(r) for r in sales.table_counts(s, p, k).collect()) == [
-        ("piece_sales", 23), ("products", 14), ("sellers", 10)]
-    assert sorted(r.product_id for r in sales.products_sold(s).collect()) == [0, 1, 3, 4]
-    assert [tuple(r) for r in sales.top_product(s).collect()] == [(0, 18)]
-    daily = {r.date.day: r.no_of_products for r in sales.daily_distinct_products(s).collect()}
-    assert daily == {2: 4, 1: 1, 3: 1, 5: 1, 7: 1, 8: 1, 9: 1}
-    assert sales.average_order_revenue(s, p).first().average_orders_revenue == 1963.696
+        ("piece_sales", 7), ("products", 4), ("sellers", 3)]
+    assert sorted(r.product_id for r in sales.products_sold(s).collect()) == [10, 11, 12]
+    assert [tuple(r) for r in sales.top_product(s).collect()] == [(10, 4)]
+    assert {r.date.day: r.no_of_products for r in sales.daily_distinct_products(s).collect()} == {1: 1, 2: 3, 3: 1}
+    assert sales.average_order_revenue(s, p).first().average_orders_revenue == 51.857  # 363 over 7 sales
     share = {r.seller_id: r.avg_contribution for r in sales.quota_contribution(s, k).collect()}
-    assert share[0] == pytest.approx(1.50769e-5, rel=1e-5)
-    assert share[1] == pytest.approx(5.47408e-5, rel=1e-5)
-    assert share[2] == pytest.approx(6.92729e-5, rel=1e-5)
-    assert _standings(sales.seller_standings(s, k)) == sorted([
-        (0, 1, sales.ONLY_OR_TIED), (1, 1, sales.ONLY_OR_TIED), (3, 1, sales.ONLY_OR_TIED),
-        (3, 2, sales.ONLY_OR_TIED), (4, 1, sales.ONLY_OR_TIED), (0, 1, sales.SECOND_TOP), (0, 2, sales.LEAST)],
-        key=_key)
-    assert _standings(sales.seller_standings_for_product(s, k, 0)) == sorted([
-        (0, 1, sales.ONLY_OR_TIED), (0, 1, sales.SECOND_TOP), (0, 2, sales.LEAST)], key=_key)
+    assert share == pytest.approx({1: 0.3, 2: 0.4, 3: 0.6875})
+    tea = [(10, 2, sales.LEAST), (10, 3, sales.ONLY_OR_TIED), (10, 3, sales.SECOND_TOP)]
+    others = [(11, 2, sales.ONLY_OR_TIED), (12, 2, sales.ONLY_OR_TIED), (12, 3, sales.ONLY_OR_TIED)]
+    assert _standings(sales.seller_standings(s, k)) == sorted(tea + others, key=_key)
+    assert _standings(sales.seller_standings_for_product(s, k, 10)) == sorted(tea, key=_key)
 
 
 def test_zero_target_and_empty_input(spark):
