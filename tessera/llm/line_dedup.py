@@ -1,60 +1,94 @@
 """Removing runs of lines that an earlier text already has.
 
-A repeated run of lines is long enough if its characters are. Inside one, every line lies
-in a shortest run that is long enough too: one that would be too short without its last
-line, or without its first. Whether a run is such a shortest one depends on its content
-alone, so all its copies are. It is therefore enough to name the two shortest runs at each
-line and to group them by name: of every group the first copy stays, and together the
-other copies make up exactly the maximal repeated runs.
+Every text is a sequence of line ids, and each of its suffixes begins at one line. Suffixes
+are told apart by prefix doubling: from the names of the first 1 line, then 2, 4 and so on, each
+made of two names of the round before. Suffixes with a common prefix get the same name, so
+they are one interval of the suffix array; which copy stays depends on the interval alone,
+and the order of the intervals is never needed.
+
+A common prefix is long enough if its characters are, so the doubling of a suffix stops at
+the shortest prefix that is. Inside a repeated run that is long enough, every line lies in
+such a shortest run: one that would be too short without its last line, or, for the suffixes
+of the reversed text, without its first. Of every interval the first copy stays, and together
+the other copies make up exactly the maximal repeated runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import apart, read_documents, row_id, stored, together
 
 
+def _name(seed: int, *columns: Column) -> Column:
+    return F.xxhash64(F.lit(seed), *columns)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is made once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _doubled(lines: Column, least: int) -> Column:
+    """For each of ``lines``, none of them empty, the shortest run of ``least`` characters
+    from it on: at, a, b and run (its size and number of lines). At the end of a text
+    the run may be too short."""
+    most = max(least, 1)  # so many lines are always enough
+
+    def measured(line: Column, i: Column) -> Column:
+        alone = F.struct(line["size"].alias("size"), F.lit(1).alias("lines"))
+        longer = lambda run, new: F.struct((run["size"] + new["size"]).alias("size"), (run["lines"] + 1).alias("lines"))
+        run = F.aggregate(F.slice(lines, i + 2, F.lit(most)), alone, lambda run, new: F.when(run["size"] >= least, run).otherwise(longer(run, new)))
+        return F.struct(line["at"].alias("at"), line["a"].alias("a"), line["b"].alias("b"), F.when(line["size"] >= least, alone).otherwise(run).alias("run"))
+
+    def twice(suffixes: Column, length: Column) -> Column:
+        """Names of ``length`` lines become names of twice as many, or of the whole run if it is shorter."""
+
+        def joined(first: Column, i: Column) -> Column:
+            second = F.get(suffixes, i + F.least(length, first["run"]["lines"] - length))
+            names = [_name(seed, first[x], second[x], second["at"] - first["at"]).alias(x) for seed, x in ((3, "a"), (4, "b"))]
+            return F.when(first["run"]["lines"] > length, F.struct(first["at"].alias("at"), *names, first["run"].alias("run"))).otherwise(first)
+
+        return F.transform(suffixes, joined)
+
+    lengths = F.array(*[F.lit(1 << k) for k in range(most.bit_length())])
+    longest = lambda suffixes: F.array_max(F.transform(suffixes, lambda suffix: suffix["run"]["lines"]))
+    rounds = lambda suffixes: F.filter(lengths, lambda length: length < longest(suffixes))
+    return _bound(F.transform(lines, measured), lambda suffixes: F.aggregate(rounds(suffixes), suffixes, twice))
+
+
 def _shortest_runs(text: Column, least: int) -> Column:
     """An array of the shortest runs with ``least`` characters: at, end, a, b and blanks.
 
     a and b name the content. The run may also begin up to -blanks lines earlier, or end up
     to blanks lines later, as there are only empty lines."""
-    name = lambda seed, *columns: F.xxhash64(F.lit(seed), *columns)
-    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), F.length(line).alias("size"), name(1, line).alias("a"), name(2, line).alias("b")))
-
-    def run_from(line: Column, onward: Column) -> Column:
-        """The shortest run of ``line`` and those after it in ``onward``; edge is its last line."""
-        alone = F.struct(line["size"].alias("size"), line["at"].alias("edge"), line["a"].alias("a"), line["b"].alias("b"))
-        longer = lambda run, new: F.struct(
-            (run["size"] + new["size"]).alias("size"), new["at"].alias("edge"),
-            *[name(seed, run[x], new[x], new["at"] - line["at"]).alias(x) for seed, x in ((3, "a"), (4, "b"))],
-        )
-        joined = F.aggregate(onward, alone, lambda run, new: F.when(run["size"] >= least, run).otherwise(longer(run, new)))
-        return F.when(line["size"] >= least, alone).otherwise(joined)
+    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), F.length(line).alias("size"), _name(1, line).alias("a"), _name(2, line).alias("b")))
 
     def runs(full: Column, n_lines: Column) -> Column:
-        """Those of the lines that are not empty, of which ``least`` are always enough."""
-
-        def at_line(line: Column, i: Column) -> Column:
-            before = line["at"] - F.coalesce(F.get(full, i - 1)["at"], F.lit(-1)) - 1
-            after = F.coalesce(F.get(full, i + 1)["at"], n_lines) - line["at"] - 1
-            first = F.greatest(i - least, F.lit(0))
-            down = run_from(line, F.slice(full, i + 2, F.lit(max(least, 1))))
-            up = run_from(line, F.reverse(F.slice(full, first + 1, i - first)))
-            place = lambda run, at, end, blanks: F.struct(run["size"].alias("size"), at.alias("at"), (end + 1).alias("end"), run["a"].alias("a"), run["b"].alias("b"), blanks.alias("blanks"))
-            both = F.transform(F.array(down), lambda run: place(run, line["at"], run["edge"], -before))
-            # A line that is long enough alone is its own shortest run in both directions.
-            other = F.transform(F.array(up), lambda run: place(run, run["edge"], line["at"], after))
-            return F.when((line["size"] >= least) & (after == 0), both).otherwise(F.concat(both, other))
-
-        return F.filter(F.flatten(F.transform(full, at_line)), lambda run: run["size"] >= least)
-
-    # Values that are used for every line are bound to a name, or they would be made anew for each.
+        """Those of the lines that are not empty."""
+        line_at = lambda i: F.get(full, i)["at"]
+        place = lambda run, at, end, blanks: F.struct(run["run"]["size"].alias("size"), at.alias("at"), (end + 1).alias("end"), run["a"].alias("a"), run["b"].alias("b"), blanks.alias("blanks"))
+
+        def onward(run: Column, i: Column) -> Column:
+            before = run["at"] - F.coalesce(F.when(i > 0, line_at(i - 1)), F.lit(-1)) - 1
+            return place(run, run["at"], line_at(i + run["run"]["lines"] - 1), -before)
+
+        def back(run: Column, i: Column) -> Column:
+            here = F.size(full) - 1 - i
+            after = F.coalesce(line_at(here + 1), n_lines) - run["at"] - 1
+            return place(run, line_at(here - run["run"]["lines"] + 1), run["at"], after)
+
+        # A line that is long enough alone is its own shortest run in both directions.
+        again = lambda run: (run["at"] + 1 == run["end"]) & (run["blanks"] == 0)
+        down = F.transform(_doubled(full, least), onward)
+        up = F.filter(F.transform(_bound(F.reverse(full), lambda lines: _doubled(lines, least)), back), lambda run: ~again(run))
+        return F.filter(F.concat(down, up), lambda run: run["size"] >= least)
+
     full = lambda lines: F.filter(lines, lambda line: line["size"] >= min(least, 1))
-    bound = F.transform(F.array(lines), lambda lines: F.struct(full(lines).alias("full"), F.size(lines).alias("n")))
-    return F.flatten(F.transform(bound, lambda x: runs(x["full"], x["n"])))
+    return _bound(lines, lambda lines: _bound(full(lines), lambda full: runs(full, F.size(lines))))
 
 
 def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
