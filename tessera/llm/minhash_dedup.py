@@ -3,15 +3,16 @@
 A text is the set of its word shingles. For each of ``TREES`` independent trees it starts in
 the node of its minwise shingle. Small nodes are compared exhaustively; in a large one every
 text branches by ``BRANCHES`` more minwise tokens, which the node chooses for all of its texts,
-so similar texts meet again and others part. A pair of similarity s survives a level with
-probability 1 - (1 - s) ** BRANCHES at least, and is lost only if it is lost in every tree:
-at 0.8 that is less than one pair in 50,000. A node that keeps most of its parent's texts is
+so similar texts meet again and others part. A node that keeps most of its parent's texts is
 full of texts that are alike. More tokens would not part them, so they are compared in blocks,
 with some of them, the hubs, in every block to connect the rest.
 
 Within nodes, short sketches tell which texts may be similar enough. What they connect is a
-rough group, which holds every true link between its texts; within the rough groups the whole
-shingle sets decide. Equal sets are compared as one.
+rough group. Trees, hubs and sketches can each miss a pair, so texts of different rough groups
+are looked up once more, without chance: in any order of all shingles, two sets that are similar
+enough share one among the first few of each. Rare shingles come first, so few texts meet that
+way. Within the rough groups and among the texts that met, the whole shingle sets decide. Equal
+sets are compared as one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -37,14 +38,32 @@ HUBS = 32
 SKETCH = 256
 #: Texts that are compared in one group at most, and shingles of their sets.
 BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
+#: Texts, about, in which shingles are counted to order them, and how many common ones are told apart.
+COUNTED, COMMON = 8192, 1 << 16
 
 _FACTORS = np.random.default_rng(12).integers(1, 1 << 63, TREES + SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def rare_first(values: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Other names for shingles, by which the ``common`` ones (in order, with levels) come last, by level."""
+    known, levels = common
+    names = values >> np.uint64(1)
+    if len(known):
+        maybe = np.zeros(1 << 20, bool)
+        maybe[known >> np.uint64(44)] = True
+        some = np.flatnonzero(maybe[values >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(known, values[some]), len(known) - 1)
+        same = known[at] == values[some]
+        at, some = at[same], some[same]
+        names[some] = (levels[at] + np.uint64(128)) << np.uint64(56) | values[some] & np.uint64((1 << 56) - 1)
+    return names
+
+
 class ShingleSets:
-    """The sets of some texts' shingles: text ``i`` has ``values[first[i]:first[i + 1]]``, in order."""
+    """The sets of some texts' shingles: text ``i`` has ``values[first[i]:first[i + 1]]``, in order,
+    with ``common`` shingles last."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, width: int):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, width: int, common: tuple[np.ndarray, np.ndarray] | None = None):
         words = Words(np.where((data >= 65) & (data <= 90), data | 32, data).astype(np.uint8), offsets)
         hashes, texts, counts = words.hashes(), words.texts(), np.diff(words.first)
         start = words.room() >= width
@@ -54,6 +73,7 @@ class ShingleSets:
             found.append(hashes_of_runs(hashes, n)[short])
             of.append(np.flatnonzero(counts == n))
         values, texts = np.concatenate(found), np.concatenate(of)
+        values = rare_first(values, common) if common else values
         order = np.lexsort((values, texts))
         values, texts = values[order], texts[order]
         new = np.ones(len(values), bool)
@@ -71,31 +91,54 @@ class ShingleSets:
         return least[:, :TREES], least[:, TREES:].astype(np.uint8)
 
 
-def sketches(documents: DataFrame, width: int, text_column: str = "text") -> DataFrame:
-    """(row, id, shingles, n_shingles, tokens, sketch) of every document. ``shingles`` names the set;
-    it is NULL, like tokens and sketch, for a text without words."""
+def common_shingles(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles of about COUNTED texts, in order, and levels that grow with their number.
+
+    They only decide which shingles texts are looked up by, never which links are found."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in blocks(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(ShingleSets(data, offsets, width).values.view(np.int64))], ["shingle"])
+
+    some = rows.filter(F.pmod(F.xxhash64("row"), F.lit(rows.count() // COUNTED + 1)) == 0).select("text")
+    counts = some.mapInArrow(run, "shingle long").groupBy("shingle").count().filter("count > 2")
+    level = F.floor(F.log2("count")).cast("long").alias("level")
+    found = counts.orderBy(F.desc("count")).limit(COMMON).select("shingle", level).toArrow()
+    known, levels = (found.column(name).to_numpy().view(np.uint64) for name in ("shingle", "level"))
+    order = np.argsort(known)
+    return known[order], levels[order]
+
+
+def sketches(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray], text_column: str = "text") -> DataFrame:
+    """(row, shingles, n_shingles, tokens, sketch, rare) of every document. ``shingles`` names the set;
+    it is NULL, like the columns after n_shingles, for a text without words. ``rare`` are the set's first
+    shingles, as many as must hold one of any set that is similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in blocks(batch.column("text")):
-                sets = ShingleSets(data, offsets, width)
+                sets = ShingleSets(data, offsets, width, common)
                 sizes, (tokens, marks) = np.diff(sets.first), sets.minwise()
-                names, token_lists, texts = [None] * (end - row), [None] * (end - row), [None] * (end - row)
+                names, token_lists, texts, rare = ([None] * (end - row) for _ in range(4))
+                ends = sets.first[:-1] + sizes + 1 + -percent * sizes // 100
                 for k, i in enumerate(np.flatnonzero(sizes).tolist()):
                     names[i] = hashlib.blake2b(sets.values[sets.first[i] : sets.first[i + 1]].tobytes(), digest_size=16).digest()
                     token_lists[i], texts[i] = tokens[k].view(np.int64), marks[k].tobytes()
+                    rare[i] = sets.values[sets.first[i] : min(ends[i], sets.first[i + 1])].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(row, end - row), pa.array(names, pa.binary()), pa.array(sizes.astype(np.int64)), pa.array(token_lists, pa.list_(pa.int64())), pa.array(texts, pa.binary())],
-                    ["row", "shingles", "n_shingles", "tokens", "sketch"],
+                    [batch.column("row").slice(row, end - row), pa.array(names, pa.binary()), pa.array(sizes.astype(np.int64)), pa.array(token_lists, pa.list_(pa.int64())), pa.array(texts, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
+                    ["row", "shingles", "n_shingles", "tokens", "sketch", "rare"],
                 )
 
     kind = documents.schema["row"].dataType.simpleString()
-    return documents.select("row", F.col(text_column).cast("string").alias("text")).mapInArrow(run, f"row {kind}, shingles binary, n_shingles long, tokens array<long>, sketch binary")
+    return documents.select("row", F.col(text_column).cast("string").alias("text")).mapInArrow(run, f"row {kind}, shingles binary, n_shingles long, tokens array<long>, sketch binary, rare array<long>")
 
 
-def _spanning(keys: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _spanning(keys: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Among neighbours with equal keys, links that connect all that are near each other
-    in steps, not every pair. Those already connected are not compared."""
+    in steps, not every pair, and for each place the first one connected with it. Those
+    already connected are not compared."""
     root, froms, tos = np.arange(len(keys)), [np.array([], int)], [np.array([], int)]
     ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)) if len(keys) else np.array([], int)
     room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(keys))
@@ -115,7 +158,7 @@ def _spanning(keys: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndar
             a, b = a[open_], b[open_]
         step += 1
         left = left[room[left] > step]
-    return np.concatenate(froms), np.concatenate(tos)
+    return np.concatenate(froms), np.concatenate(tos), root
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -183,7 +226,7 @@ def rough_links(sets: DataFrame, least_matches: int) -> DataFrame:
                     found[part] = np.count_nonzero(marks[a[part]] == marks[b[part]], axis=1) >= least_matches
                 return found
 
-            a, b = _spanning(group.column("key").to_numpy(), near)
+            a, b, _ = _spanning(group.column("key").to_numpy(), near)
             yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b))], ["a", "b"])
 
     mixed_up, blocks_ = F.xxhash64("key", "shingles"), F.ceil(F.col("count") / BLOCK)
@@ -193,6 +236,39 @@ def rough_links(sets: DataFrame, least_matches: int) -> DataFrame:
     return met.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a binary, b binary")
 
 
+def unmet_groups(found: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Groups (key, shingles) that hold every similar pair of sets with different roots in ``members``
+    (shingles, n, root). ``found`` (shingles, rare) has the first shingles of each set."""
+    same = Window.partitionBy("key")
+    places = found.filter("shingles IS NOT NULL").select(F.xxhash64("shingles").alias("set"), F.posexplode("rare").alias("place", "key"))
+    shared = places.select("*", F.min("set").over(same).alias("least"), F.max("set").over(same).alias("most")).filter("least <> most")
+    shared = shared.select("key", "set", "place").distinct()
+    sets = members.select(F.xxhash64("shingles").alias("set"), "shingles", "n", F.coalesce("root", "shingles").alias("root"))
+    met = shared.join(sets.hint("merge"), "set").select("key", "shingles", "place", "n", "root")
+    met = met.select("*", F.min("root").over(same).alias("least"), F.max("root").over(same).alias("most"), F.ceil(F.count("*").over(same) / BLOCK).alias("blocks"))
+    met = stored(met.filter("least <> most").drop("least", "most"), "minhash-unmet")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            roots = group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+            sizes = group.column("n").to_numpy()
+            left = sizes - group.column("place").to_numpy()
+
+            def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                # At the first shingle that two sets share, what is left of each bounds what they share.
+                return (roots[a] != roots[b]) & ((100 + percent) * np.minimum(left[a], left[b]) >= percent * (sizes[a] + sizes[b]))
+
+            first = _spanning(group.column("key").to_numpy(), near)[2]
+            names = group.column("shingles").combine_chunks()
+            # Texts often meet at many shingles; a group is named by its sets, so that it is compared once.
+            keys = np.zeros(len(first), np.uint64)
+            np.bitwise_xor.at(keys, first, np.frombuffer(b"".join(names.to_pylist()), np.uint64)[::2])
+            several = np.flatnonzero(np.bincount(first, minlength=len(first))[first] > 1)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first[several]].view(np.int64)), names.take(pa.array(several))], ["key", "shingles"])
+
+    return _in_blocks(met, "blocks").mapInArrow(run, "key long, shingles binary").distinct()
+
+
 def similar_pairs(sets: ShingleSets, percent: int) -> tuple[list[int], list[int]]:
     """Links that connect all texts whose sets' intersection is ``percent`` of their union or more."""
     n, sizes = len(sets.first) - 1, np.diff(sets.first)
@@ -251,17 +327,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     Repeated rows are in one group; a group whose ids are all NULL has a NULL component_id.
     No documents, no rows. Other columns are ignored."""
     rows = documents.select(row_id(documents, id_column, text_column).alias("row"), F.col(text_column).cast("string").alias("text"))
-    found = stored(sketches(rows, width), "minhash-sketches")
+    found = stored(sketches(rows, width, percent, common_shingles(rows, width)), "minhash-sketches")
     sets = stored(found.filter("shingles IS NOT NULL").select("shingles", "tokens", "sketch").dropDuplicates(["shingles"]), "minhash-sets")
     share = percent / 100
     least_matches = int(SKETCH * share - 4.5 * np.sqrt(SKETCH * share * (1 - share)))
     rough = components(rough_links(sets, least_matches))
 
-    # One text of each set that is in a rough group.
+    # One text of each set.
     members = found.filter("shingles IS NOT NULL").groupBy("shingles").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"), F.min("row.id").alias("least_id"))
     members = stored(members.join(rough.withColumnRenamed("node", "shingles"), "shingles", "left"), "minhash-groups")
-    sizes = members.filter("root IS NOT NULL").groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    chosen = stored(members.join(stored(sizes, "minhash-group-sizes"), "root").select("row", "shingles", F.xxhash64("root").alias("key"), "blocks"), "minhash-chosen")
+    groups = members.filter("root IS NOT NULL").select(F.xxhash64("root").alias("key"), "shingles", "row", "n")
+    unmet = unmet_groups(found, members, percent).join(members.hint("merge"), "shingles").select("key", "shingles", "row", "n")
+    groups = stored(groups.union(unmet), "minhash-compared")
+    sizes = groups.groupBy("key").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    chosen = stored(groups.join(stored(sizes, "minhash-group-sizes"), "key").select("row", "shingles", "key", "blocks"), "minhash-chosen")
     # Near copies grow with the corpus, so they are not sent to every task.
     linked = components(exact_links(rows.join(chosen.hint("merge"), "row").select("key", "shingles", "text", "blocks"), width, percent))
 

@@ -160,3 +160,15 @@ def test_dense_and_branching_nodes(spark, documents, monkeypatch):
 def test_near_duplicates_of_odd_and_no_rows(odd):
     assert len(minhash_dedup.near_duplicates(odd).collect()) == odd.count()
     assert minhash_dedup.near_duplicates(odd.limit(0)).collect() == []
+
+
+def test_pairs_among_texts_with_a_long_common_part(spark, documents, monkeypatch):
+    # Small limits, so that few texts fill several blocks.
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 4)
+    monkeypatch.setattr(minhash_dedup, "HUBS", 0)
+    texts, common = [], [f"w{i}" for i in range(70)]
+    for i in range(100):  # made-up pairs: just alike enough within a pair, not between pairs
+        both = common + [f"both{i}x{k}" for k in range(13)]
+        texts += [" ".join(both + [f"{side}{i}x{k}" for k in range(10)]) for side in ("left", "right")]
+    got = {row.id: row.component_id for row in minhash_dedup.near_duplicates(documents(texts), width=4).collect()}
+    assert got == {i: i - i % 2 for i in range(200)}
