@@ -11,7 +11,9 @@ Within nodes, short sketches tell which texts may be similar enough. What they c
 rough group. Trees, hubs and sketches can each miss a pair, so texts of different rough groups
 are looked up once more, without chance: in any order of all shingles, two sets that are similar
 enough share one among the first few of each. Rare shingles come first, so few texts meet that
-way. Within the rough groups and among the texts that met, the whole shingle sets decide. Equal
+way. Many of these share a passage only. Parity marks, a bit or two for each shingle, tell in how
+many shingles two sets differ at least, so most of them part before their texts are fetched.
+Within the rough groups and among the texts that are left, the whole shingle sets decide. Equal
 sets are compared as one.
 """
 
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ SKETCH = 256
 BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
 #: Texts, about, in which shingles are counted to order them, and how many common ones are told apart.
 COUNTED, COMMON = 8192, 1 << 16
+#: Bits of a set's parity mark, at least and at most. Marks of larger sets part fewer of them.
+MARK_BITS = 64, 1 << 16
 
 _FACTORS = np.random.default_rng(12).integers(1, 1 << 63, TREES + SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,6 +95,15 @@ class ShingleSets:
         least = mixed(least)
         return least[:, :TREES], least[:, TREES:].astype(np.uint8)
 
+    def parities(self) -> list[bytes]:
+        """For each text a bit for every remainder of shingles: whether an odd number of them leave it."""
+        sizes = np.clip(np.diff(self.first), *MARK_BITS)
+        bits = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
+        ends = np.cumsum(bits)
+        at = (ends - bits)[self.texts] + (self.values & (bits - 1).astype(np.uint64)[self.texts]).astype(np.int64)
+        marks = np.packbits((np.bincount(at, minlength=bits.sum()) & 1).astype(bool)).tobytes()
+        return [marks[end - size : end] for end, size in zip((ends // 8).tolist(), (bits // 8).tolist())]
+
 
 def common_shingles(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles of about COUNTED texts, in order, and levels that grow with their number.
@@ -111,7 +125,7 @@ def common_shingles(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def sketches(documents: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray], text_column: str = "text") -> DataFrame:
-    """(row, shingles, n_shingles, tokens, sketch, rare) of every document. ``shingles`` names the set;
+    """(row, shingles, n_shingles, tokens, sketch, parity, rare) of every document. ``shingles`` names the set;
     it is NULL, like the columns after n_shingles, for a text without words. ``rare`` are the set's first
     shingles, as many as must hold one of any set that is similar enough."""
 
@@ -120,19 +134,20 @@ def sketches(documents: DataFrame, width: int, percent: int, common: tuple[np.nd
             for row, end, data, offsets in blocks(batch.column("text")):
                 sets = ShingleSets(data, offsets, width, common)
                 sizes, (tokens, marks) = np.diff(sets.first), sets.minwise()
-                names, token_lists, texts, rare = ([None] * (end - row) for _ in range(4))
+                names, token_lists, texts, odd, rare = ([None] * (end - row) for _ in range(5))
+                parities = sets.parities()
                 ends = sets.first[:-1] + sizes + 1 + -percent * sizes // 100
                 for k, i in enumerate(np.flatnonzero(sizes).tolist()):
                     names[i] = hashlib.blake2b(sets.values[sets.first[i] : sets.first[i + 1]].tobytes(), digest_size=16).digest()
-                    token_lists[i], texts[i] = tokens[k].view(np.int64), marks[k].tobytes()
+                    token_lists[i], texts[i], odd[i] = tokens[k].view(np.int64), marks[k].tobytes(), parities[i]
                     rare[i] = sets.values[sets.first[i] : min(ends[i], sets.first[i + 1])].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(row, end - row), pa.array(names, pa.binary()), pa.array(sizes.astype(np.int64)), pa.array(token_lists, pa.list_(pa.int64())), pa.array(texts, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
-                    ["row", "shingles", "n_shingles", "tokens", "sketch", "rare"],
+                    [batch.column("row").slice(row, end - row), pa.array(names, pa.binary()), pa.array(sizes.astype(np.int64)), pa.array(token_lists, pa.list_(pa.int64())), pa.array(texts, pa.binary()), pa.array(odd, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
+                    ["row", "shingles", "n_shingles", "tokens", "sketch", "parity", "rare"],
                 )
 
     kind = documents.schema["row"].dataType.simpleString()
-    return documents.select("row", F.col(text_column).cast("string").alias("text")).mapInArrow(run, f"row {kind}, shingles binary, n_shingles long, tokens array<long>, sketch binary, rare array<long>")
+    return documents.select("row", F.col(text_column).cast("string").alias("text")).mapInArrow(run, f"row {kind}, shingles binary, n_shingles long, tokens array<long>, sketch binary, parity binary, rare array<long>")
 
 
 def _spanning(keys: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,6 +251,41 @@ def rough_links(sets: DataFrame, least_matches: int) -> DataFrame:
     return met.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a binary, b binary")
 
 
+def least_differences(parities: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """For pairs of places in ``parities``, the number of shingles at least that only one of the two sets has."""
+    widths, folded, wider = pc.binary_length(parities).to_numpy(), {}, np.empty((0, 0), np.uint64)
+    for width in np.unique(widths)[::-1].tolist():
+        own = widths[widths >= width] == width
+        marks = np.empty((len(own), width // 8), np.uint64)
+        marks[own] = np.frombuffer(b"".join(parities.filter(pa.array(widths == width)).to_pylist()), np.uint64).reshape(-1, width // 8)
+        if len(wider):  # halves of a mark, put together, are the mark of half the width
+            marks[~own] = np.bitwise_xor.reduce(wider.reshape(len(wider), -1, width // 8), axis=1)
+        folded[width], wider = (np.cumsum(widths >= width) - 1, marks), marks
+
+    def least(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        found, common = np.zeros(len(a), np.int64), np.minimum(widths[a], widths[b])
+        for width in np.unique(common).tolist():
+            (place, marks), pairs = folded[width], np.flatnonzero(common == width)
+            step = max(1, (1 << 22) // width)
+            for at in range(0, len(pairs), step):
+                part = pairs[at : at + step]
+                found[part] = np.bitwise_count(marks[place[a[part]]] ^ marks[place[b[part]]]).sum(axis=1)
+        return found
+
+    return least
+
+
+def _connected(group: pa.Table, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.RecordBatch:
+    """Smaller groups (key, shingles) of what is connected by ``near`` within the keys of ``group``."""
+    first = _spanning(group.column("key").to_numpy(), near)[2]
+    names = group.column("shingles").combine_chunks()
+    # Texts often meet at many shingles; a group is named by its sets, so that it is compared once.
+    keys = np.zeros(len(first), np.uint64)
+    np.bitwise_xor.at(keys, first, np.frombuffer(b"".join(names.to_pylist()), np.uint64)[::2])
+    several = np.flatnonzero(np.bincount(first, minlength=len(first))[first] > 1)
+    return pa.RecordBatch.from_arrays([pa.array(keys[first[several]].view(np.int64)), names.take(pa.array(several))], ["key", "shingles"])
+
+
 def unmet_groups(found: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Groups (key, shingles) that hold every similar pair of sets with different roots in ``members``
     (shingles, n, root). ``found`` (shingles, rare) has the first shingles of each set."""
@@ -258,17 +308,31 @@ def unmet_groups(found: DataFrame, members: DataFrame, percent: int) -> DataFram
                 # At the first shingle that two sets share, what is left of each bounds what they share.
                 return (roots[a] != roots[b]) & ((100 + percent) * np.minimum(left[a], left[b]) >= percent * (sizes[a] + sizes[b]))
 
-            first = _spanning(group.column("key").to_numpy(), near)[2]
-            names = group.column("shingles").combine_chunks()
-            # Texts often meet at many shingles; a group is named by its sets, so that it is compared once.
-            keys = np.zeros(len(first), np.uint64)
-            np.bitwise_xor.at(keys, first, np.frombuffer(b"".join(names.to_pylist()), np.uint64)[::2])
-            several = np.flatnonzero(np.bincount(first, minlength=len(first))[first] > 1)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[first[several]].view(np.int64)), names.take(pa.array(several))], ["key", "shingles"])
+            yield _connected(group, near)
 
     return _in_blocks(met, "blocks").mapInArrow(run, "key long, shingles binary").distinct()
 
 
+def parted_groups(groups: DataFrame, percent: int) -> DataFrame:
+    """What is left of ``groups`` (key, shingles, n, root, parity) without the sets that differ in too
+    many shingles from all others there. Pairs with one root are not looked at."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            roots = group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+            sizes, least = group.column("n").to_numpy(), least_differences(group.column("parity").combine_chunks())
+
+            def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                most = (100 - percent) * (sizes[a] + sizes[b])
+                found = (roots[a] != roots[b]) & ((100 + percent) * np.abs(sizes[a] - sizes[b]) <= most)
+                found[found] = (100 + percent) * least(a[found], b[found]) <= most[found]
+                return found
+
+            yield _connected(group, near)
+
+    return groups.repartition("key").sortWithinPartitions("key").mapInArrow(run, "key long, shingles binary").distinct()
+
+
 def similar_pairs(sets: ShingleSets, percent: int) -> tuple[list[int], list[int]]:
     """Links that connect all texts whose sets' intersection is ``percent`` of their union or more."""
     n, sizes = len(sets.first) - 1, np.diff(sets.first)
@@ -328,7 +392,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     No documents, no rows. Other columns are ignored."""
     rows = documents.select(row_id(documents, id_column, text_column).alias("row"), F.col(text_column).cast("string").alias("text"))
     found = stored(sketches(rows, width, percent, common_shingles(rows, width)), "minhash-sketches")
-    sets = stored(found.filter("shingles IS NOT NULL").select("shingles", "tokens", "sketch").dropDuplicates(["shingles"]), "minhash-sets")
+    sets = stored(found.filter("shingles IS NOT NULL").select("shingles", "tokens", "sketch", "parity").dropDuplicates(["shingles"]), "minhash-sets")
     share = percent / 100
     least_matches = int(SKETCH * share - 4.5 * np.sqrt(SKETCH * share * (1 - share)))
     rough = components(rough_links(sets, least_matches))
@@ -337,7 +401,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     members = found.filter("shingles IS NOT NULL").groupBy("shingles").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"), F.min("row.id").alias("least_id"))
     members = stored(members.join(rough.withColumnRenamed("node", "shingles"), "shingles", "left"), "minhash-groups")
     groups = members.filter("root IS NOT NULL").select(F.xxhash64("root").alias("key"), "shingles", "row", "n")
-    unmet = unmet_groups(found, members, percent).join(members.hint("merge"), "shingles").select("key", "shingles", "row", "n")
+    marked = members.select("shingles", "n", F.coalesce("root", "shingles").alias("root")).join(sets.select("shingles", "parity").hint("merge"), "shingles")
+    unmet = parted_groups(unmet_groups(found, members, percent).join(marked.hint("merge"), "shingles"), percent)
+    unmet = unmet.join(members.hint("merge"), "shingles").select("key", "shingles", "row", "n")
     groups = stored(groups.union(unmet), "minhash-compared")
     sizes = groups.groupBy("key").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
     chosen = stored(groups.join(stored(sizes, "minhash-group-sizes"), "key").select("row", "shingles", "key", "blocks"), "minhash-chosen")

@@ -5,6 +5,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import conversation_trie, merkle_manifest, minhash_dedup
@@ -172,3 +174,37 @@ def test_pairs_among_texts_with_a_long_common_part(spark, documents, monkeypatch
         texts += [" ".join(both + [f"{side}{i}x{k}" for k in range(10)]) for side in ("left", "right")]
     got = {row.id: row.component_id for row in minhash_dedup.near_duplicates(documents(texts), width=4).collect()}
     assert got == {i: i - i % 2 for i in range(200)}
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_whole(spark, documents, monkeypatch):
+    compared, exact_links = [], minhash_dedup.exact_links
+
+    def counted(texts, width, percent):
+        compared.append(sorted(row.text for row in texts.select("text").collect()))
+        return exact_links(texts, width, percent)
+
+    monkeypatch.setattr(minhash_dedup, "exact_links", counted)
+    texts = []
+    for i in range(40):  # made-up pairs with a passage in common, a quarter of each text
+        passage = [f"both{i}x{k}" for k in range(60)]
+        texts += [" ".join([f"{side}{i}x{k}" for k in range(180)] + passage) for side in ("left", "right")]
+    texts.append(texts[0] + " and some more")
+    got = {row.id: row.component_id for row in minhash_dedup.near_duplicates(documents(texts), width=4).collect()}
+    assert got == {i: i for i in range(80)} | {80: 0}
+    assert compared == [[texts[0], texts[80]]]
+
+
+@pytest.mark.parametrize("most_bits", [1 << 16, 256])
+def test_parity_marks_never_part_sets_more_than_they_differ(monkeypatch, most_bits):
+    monkeypatch.setattr(minhash_dedup, "MARK_BITS", (64, most_bits))
+    dice = random.Random(17)
+    words = [f"w{i}" for i in range(1500)]
+    texts = [" ".join(words[start : start + n]) for n in (1, 3, 50, 64, 65, 300, 1200) for start in (0, dice.randrange(9), dice.randrange(300))]
+    data, offsets = "".join(texts).encode(), np.cumsum([0, *map(len, texts)])
+    sets = minhash_dedup.ShingleSets(np.frombuffer(data, np.uint8), offsets, 4)
+    own = [set(sets.values[start:end].tolist()) for start, end in zip(sets.first, sets.first[1:])]
+    a, b = (places.ravel() for places in np.indices((len(texts), len(texts))))
+    least = minhash_dedup.least_differences(pa.array(sets.parities(), pa.binary()))(a, b)
+    real = np.array([len(own[i] ^ own[j]) for i, j in zip(a, b)])
+    assert (least <= real).all() and (least % 2 == real % 2).all()
+    assert (least[(real > 0) & (real < 9)] > 0).any()
